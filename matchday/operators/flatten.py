@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from matchday import schemas
 
 
-def flatten_fixtures(raw_fixtures: DataFrame) -> DataFrame:
+def flatten_fixtures(raw_fixtures: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Seven text columns per stored fixture, then the store columns named in ``keep``."""
+    keep = keep or []
     d = F.col("d")
-    return raw_fixtures.select(F.from_json("data", schemas.FIXTURE_DOC).alias("d")).select(
+    return raw_fixtures.select(F.from_json("data", schemas.FIXTURE_DOC).alias("d"), *keep).select(
         d["fixture"]["id"].alias("fixture_id"),
         d["fixture"]["date"].alias("date"),
         d["teams"]["home"]["name"].alias("home_team"),
@@ -23,6 +25,7 @@ def flatten_fixtures(raw_fixtures: DataFrame) -> DataFrame:
         d["goals"]["home"].alias("home_goals"),
         d["goals"]["away"].alias("away_goals"),
         d["fixture"]["status"]["short"].alias("status"),
+        *keep,
     )
 
 
@@ -54,9 +57,12 @@ def standing_entries(raw_standings: DataFrame, keep: list[str] | None = None) ->
     return groups.select(*keep, F.explode("g").alias("e"))
 
 
-def flatten_standings(raw_standings: DataFrame) -> DataFrame:
+def flatten_standings(raw_standings: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per team entry; store columns named in ``keep`` come first."""
+    keep = keep or []
     e = F.col("e")
-    return standing_entries(raw_standings).select(
+    return standing_entries(raw_standings, keep).select(
+        *keep,
         e["rank"].alias("rank"),
         e["team"]["name"].alias("team_name"),
         e["group"].alias("group_name"),

@@ -53,10 +53,14 @@ def snapshot_replace(stored: DataFrame, new: DataFrame, group: Sequence[str] = (
     return kept.dropDuplicates([*group, "poll_id", "seq"])
 
 
+def unseen(stored: DataFrame, new: DataFrame, key: Sequence[str] = ORDER) -> DataFrame:
+    """Rows of ``new`` whose key is not stored yet, each key once."""
+    return new.dropDuplicates(list(key)).join(stored.select(*key), list(key), "left_anti")
+
+
 def append_new(stored: DataFrame, new: DataFrame, key: Sequence[str] = ORDER) -> DataFrame:
     """Append the rows of ``new`` whose key is not stored yet; exactly once per key."""
-    fresh = new.dropDuplicates(list(key)).join(stored.select(*key), list(key), "left_anti")
-    return stored.unionByName(fresh)
+    return stored.unionByName(unseen(stored, new, key))
 
 
 def insert_absent(stored: DataFrame, new: DataFrame, key: Sequence[str], order: Sequence[str] = ORDER) -> DataFrame:

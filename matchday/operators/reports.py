@@ -25,10 +25,13 @@ def result_of(home_goals, away_goals):
     )
 
 
-def match_results(stg_fixtures: DataFrame, statuses: Sequence[str] = FINISHED_STATUSES) -> DataFrame:
+def match_results(
+    stg_fixtures: DataFrame, statuses: Sequence[str] = FINISHED_STATUSES, keep: Sequence[str] = ()
+) -> DataFrame:
     """Finished matches (status exactly one of ``statuses``) with their result."""
     finished = stg_fixtures.filter(F.col("status").isin(list(statuses)))
     return finished.select(
+        *keep,
         *RESULT_COLUMNS[:-1], result_of(F.col("home_goals"), F.col("away_goals")).alias("result")
     )
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from matchday.functions.casts import strict_int, strict_rating
 
 
-def clean_fixtures(fixtures: DataFrame) -> DataFrame:
+def clean_fixtures(fixtures: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Rename ``date`` to ``match_date`` (text, not parsed) and cast the scores; no filter."""
     return fixtures.select(
+        *(keep or []),
         "fixture_id",
         F.col("date").alias("match_date"),
         "home_team",
@@ -41,8 +42,9 @@ def clean_squads(squads: DataFrame) -> DataFrame:
     )
 
 
-def clean_standings(standings: DataFrame) -> DataFrame:
+def clean_standings(standings: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return standings.select(
+        *(keep or []),
         "rank",
         "team_name",
         "group_name",

@@ -64,3 +64,44 @@ class VersionedTable:
             version = versions[-1] + 1 if versions else 1
         df.write.mode("overwrite").parquet(self.version_path(version))
         return version
+
+
+class PartedTable:
+    """An append-only table made of committed parts ``part=<n>``.
+
+    Each append writes a new part (or rewrites a given part, which keeps a
+    replayed micro-batch harmless); readers see every committed part.
+    """
+
+    def __init__(self, path: str, schema: str):
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self._dirs = VersionedTable(path, schema)
+
+    def parts(self, spark: SparkSession) -> list[int]:
+        jvm, fs, root = self._dirs._fs(spark)
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("part="):
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                    found.append(int(name[5:]))
+        return sorted(found)
+
+    def part_path(self, part: int) -> str:
+        return f"{self.path}/part={part:012d}"
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        parts = [p for p in self.parts(spark) if before is None or p < before]
+        if not parts:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(*[self.part_path(p) for p in parts])
+
+    def append(self, df: DataFrame, part: int | None = None) -> int:
+        if part is None:
+            parts = self.parts(df.sparkSession)
+            part = parts[-1] + 1 if parts else 1
+        df.write.mode("overwrite").parquet(self.part_path(part))
+        return part
