@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchday import schemas
+from matchday.functions.plan import compute_once
 
 
 def flatten_fixtures(raw_fixtures: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Seven text columns per stored fixture, then the store columns named in ``keep``."""
     keep = keep or []
     d = F.col("d")
-    return raw_fixtures.select(F.from_json("data", schemas.FIXTURE_DOC).alias("d"), *keep).select(
+    flat = raw_fixtures.select(F.from_json("data", schemas.FIXTURE_DOC).alias("d"), *keep).select(
         d["fixture"]["id"].alias("fixture_id"),
         d["fixture"]["date"].alias("date"),
         d["teams"]["home"]["name"].alias("home_team"),
@@ -27,13 +28,14 @@ def flatten_fixtures(raw_fixtures: DataFrame, keep: list[str] | None = None) ->
         d["fixture"]["status"]["short"].alias("status"),
         *keep,
     )
+    return compute_once(flat)
 
 
 def flatten_players(raw_players: DataFrame) -> DataFrame:
     """Player fields, and team, goals and rating of the first statistics entry."""
     d = F.col("d")
     first = F.get(d["statistics"], 0)
-    return raw_players.select(F.from_json("data", schemas.PLAYER_DOC).alias("d")).select(
+    flat = raw_players.select(F.from_json("data", schemas.PLAYER_DOC).alias("d")).select(
         d["player"]["id"].alias("player_id"),
         d["player"]["name"].alias("name"),
         d["player"]["nationality"].alias("nationality"),
@@ -42,6 +44,7 @@ def flatten_players(raw_players: DataFrame) -> DataFrame:
         first["goals"]["total"].alias("goals"),
         first["games"]["rating"].alias("rating"),
     )
+    return compute_once(flat)
 
 
 def standing_entries(raw_standings: DataFrame, keep: list[str] | None = None) -> DataFrame:

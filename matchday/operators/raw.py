@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchday import schemas
 from matchday.operators import merge
 from matchday.operators.unwrap import documents, first_documents
 
 
-def _empty_like(checked: DataFrame, schema: str) -> DataFrame:
-    return checked.sparkSession.createDataFrame([], schema)
+def _stored_or_empty(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+    """The stored rows, or an empty frame of ``new``'s layout when nothing is stored."""
+    return stored if stored is not None else new.limit(0)
 
 
 def fixture_rows(checked: DataFrame) -> DataFrame:
@@ -46,39 +46,39 @@ def player_rows(checked: DataFrame) -> DataFrame:
 
 
 def load_fixtures(checked: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    stored = stored if stored is not None else _empty_like(checked, schemas.RAW_FIXTURES)
-    return merge.upsert(stored, fixture_rows(checked), ["fixture_id"])
+    new = fixture_rows(checked)
+    return merge.upsert(_stored_or_empty(stored, new), new, ["fixture_id"])
 
 
 def load_standings(checked: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    stored = stored if stored is not None else _empty_like(checked, schemas.RAW_STANDINGS)
-    return merge.snapshot_replace(stored, standing_rows(checked), ["league", "season"])
+    new = standing_rows(checked)
+    return merge.snapshot_replace(_stored_or_empty(stored, new), new, ["league", "season"])
 
 
 def load_standings_whole_table(checked: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The whole table becomes the latest non-empty standings call, whatever its league."""
     columns = ["poll_id", "seq", "league", "season", "fetched_at", "data"]
-    stored = stored if stored is not None else _empty_like(checked, schemas.RAW_STANDINGS)
-    return merge.snapshot_replace(stored, standing_rows(checked), []).select(*columns)
+    new = standing_rows(checked)
+    return merge.snapshot_replace(_stored_or_empty(stored, new), new, []).select(*columns)
 
 
 def load_squads(checked: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    stored = stored if stored is not None else _empty_like(checked, schemas.RAW_SQUADS)
-    return merge.upsert(stored, squad_rows(checked), ["team_id"], order=("poll_id",))
+    new = squad_rows(checked)
+    return merge.upsert(_stored_or_empty(stored, new), new, ["team_id"], order=("poll_id",))
 
 
 def load_players(checked: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    stored = stored if stored is not None else _empty_like(checked, schemas.RAW_PLAYERS)
-    return merge.append_new(stored, player_rows(checked), ["poll_id", "seq"])
+    new = player_rows(checked)
+    return merge.append_new(_stored_or_empty(stored, new), new, ["poll_id", "seq"])
 
 
 def players_upsert(checked: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """One current document per (requested team, player id)."""
-    stored = stored if stored is not None else _empty_like(checked, schemas.RAW_PLAYERS)
-    return merge.upsert(stored, player_rows(checked), ["team_id", "player_id"])
+    new = player_rows(checked)
+    return merge.upsert(_stored_or_empty(stored, new), new, ["team_id", "player_id"])
 
 
 def players_insert_absent(checked: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """One document per (requested team, player id): the first one ever loaded."""
-    stored = stored if stored is not None else _empty_like(checked, schemas.RAW_PLAYERS)
-    return merge.insert_absent(stored, player_rows(checked), ["team_id", "player_id"])
+    new = player_rows(checked)
+    return merge.insert_absent(_stored_or_empty(stored, new), new, ["team_id", "player_id"])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from matchday import schemas
 from matchday.functions.json import envelope, with_ids
+from matchday.functions.plan import compute_once
 
 # Entity key each feed's documents must carry: (schema, struct field).
 ENTITY_KEYS = {
@@ -30,8 +31,9 @@ def check_calls(calls: DataFrame, feed: str) -> DataFrame:
     Columns: the landing columns except ``body``, then ``feed``, ``reason`` and
     ``docs array<struct<doc: string, id: bigint>>`` (NULL when the call is
     rejected or its response is null; ``id`` is NULL for feeds without an
-    entity key). The body is parsed once; the slower key listing runs only for
-    bodies whose response did not parse as an array.
+    entity key). The body is parsed once, also when later steps filter on the
+    result; the slower key listing runs only for bodies whose response did not
+    parse as an array.
     """
     params = [c for c in calls.columns if c != "body"]
     body = F.col("body")
@@ -57,12 +59,13 @@ def check_calls(calls: DataFrame, feed: str) -> DataFrame:
     if feed in ENTITY_KEYS:
         missing = F.exists(F.col("docs"), lambda d: d["id"].isNull())
         reason = F.coalesce(reason, F.when(missing, F.lit("missing_id")))
-    return staged.select(
+    checked = staged.select(
         *params,
         F.lit(feed).alias("feed"),
         reason.alias("reason"),
         F.when(reason.isNull(), F.col("docs")).alias("docs"),
     )
+    return compute_once(checked)
 
 
 def rejected_calls(checked: DataFrame) -> DataFrame:
