@@ -58,8 +58,12 @@ def stream_path(path: str) -> str:
 
 
 def read_calls_stream(spark: SparkSession, path: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landing rows of one feed read as a stream from a file or folder of Parquet files."""
-    reader = spark.readStream.schema(schemas.LANDING[feed])
+    """Landing rows of one feed read as a stream from a file or folder of Parquet files.
+
+    Files are picked up at any depth below the folder, so landing folders may be
+    organised by day or by delivery.
+    """
+    reader = spark.readStream.schema(schemas.LANDING[feed]).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_path(path))
