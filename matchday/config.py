@@ -1,11 +1,11 @@
 """Default parameters of the jobs.
 
-The defaults reproduce the behaviour of the original polling project: one
-national cup (league 1, season 2022), the knockout cut-off on fixture ids and a
+The defaults describe the tournament the feeds are polled for: one national cup
+(league 1, season 2022), the knockout cut-off on its fixture ids and a
 leaderboard of twenty.
 """
 
-# Competition and season the original project polls.
+# Competition and season polled by default.
 DEFAULT_LEAGUE = 1
 DEFAULT_SEASON = 2022
 

@@ -80,3 +80,42 @@ def matches_board(results: DataFrame) -> DataFrame:
 
 def knockout_board(results: DataFrame, cutoff=KNOCKOUT_CUTOFF) -> DataFrame:
     return matches_board(results.filter(knockout_filter(F.col("fixture_id"), cutoff)))
+
+
+def team_form(results: DataFrame, last: int = 5) -> DataFrame:
+    """Recent form per (league, season, team): the last ``last`` finished matches, newest first.
+
+    ``results`` are match results labelled with league and season. Each match
+    gives one row per side, scored 'W', 'D' or 'L' from that side's view (a
+    NULL score is a draw, as in the results). Matches are ordered like the
+    timeline, newest first: match date text descending with NULL dates
+    oldest, then fixture id descending. ``form`` reads newest to oldest.
+    Only ``last`` rows per team are kept before grouping (a per-task limit),
+    so a team's whole history is never collected.
+    """
+    home = results.select(
+        "league", "season", F.col("home_team").alias("team"), "match_date", "fixture_id",
+        F.when(F.col("result") == "Home Win", "W").when(F.col("result") == "Away Win", "L").otherwise("D").alias("outcome"),
+    )
+    away = results.select(
+        "league", "season", F.col("away_team").alias("team"), "match_date", "fixture_id",
+        F.when(F.col("result") == "Away Win", "W").when(F.col("result") == "Home Win", "L").otherwise("D").alias("outcome"),
+    )
+    sides = home.unionByName(away)
+    newest = Window.partitionBy("league", "season", "team").orderBy(
+        F.col("match_date").desc_nulls_last(), F.col("fixture_id").desc_nulls_last()
+    )
+    recent = sides.withColumn("n", F.row_number().over(newest)).filter(F.col("n") <= last)
+    grouped = recent.groupBy("league", "season", "team").agg(
+        F.array_sort(F.collect_list(F.struct("n", "outcome"))).alias("_recent"),
+        F.count_if(F.col("outcome") == "W").alias("wins"),
+        F.count_if(F.col("outcome") == "D").alias("draws"),
+        F.count_if(F.col("outcome") == "L").alias("losses"),
+    )
+    return grouped.select(
+        "league", "season", "team",
+        F.array_join(F.transform("_recent", lambda r: r["outcome"]), "").alias("form"),
+        "wins", "draws", "losses",
+    ).orderBy(
+        F.col("league").asc_nulls_last(), F.col("season").asc_nulls_last(), F.col("team").asc_nulls_last()
+    )

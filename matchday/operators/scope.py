@@ -1,4 +1,4 @@
-"""Selecting the calls of one competition and season, as the original project polls them.
+"""Selecting the calls of one competition and season, as a per-tournament poll requests them.
 
 Fixtures and standings calls are selected by league and season; squads and
 players calls by the competition's tracked teams (players also by season,

@@ -1,9 +1,10 @@
 """Reports of one competition and season, and of every competition at once.
 
-The original project polls a single competition and truncates or groups by bare
-names; over an archive of many competitions the same reports are either scoped
-(only the calls of one league and season and its tracked teams are loaded) or
-labelled with their competition so that same-named groups stay apart.
+The plain reports group by bare names, which is right for an archive of a single
+competition. Over an archive of many competitions the same reports are either
+scoped (only the calls of one league and season and its tracked teams are
+loaded) or labelled with their competition so that same-named groups stay
+apart.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.config import DEFAULT_LEAGUE, DEFAULT_SEASON, FEEDS, KNOCKOUT_CUTOFF
-from matchday.operators import flatten, merge, raw, reports, staging
+from matchday.operators import boards, flatten, merge, raw, reports, staging
 from matchday.operators.scope import competition_scope as _scope
 from matchday.operators.scope import scope_calls, tracked_team_ids
 from matchday.operators.unwrap import documents
@@ -93,3 +94,8 @@ def group_standings_by_competition(spark, tables_dir):
 def competition_refresh(spark, tables_dir, out_dir: str, league: int = DEFAULT_LEAGUE, season: int = DEFAULT_SEASON):
     """The daily job of one competition: load its scoped calls, flatten, clean and publish."""
     return jobs.refresh(spark, scoped_calls(spark, tables_dir, league, season), out_dir)
+
+
+def team_form(spark, tables_dir, last: int = 5):
+    """Recent form of every team in every competition, from the labelled match results."""
+    return boards.team_form(match_results_by_competition(spark, tables_dir), last)

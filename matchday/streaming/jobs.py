@@ -15,7 +15,7 @@ from matchday.plans.jobs import load_feed, quarantine_table, raw_store
 from matchday.sources.landing import read_calls_stream, with_feed
 from matchday.sources.store import PartedTable, VersionedTable
 
-# Trigger interval of the live refresh, as the original project polls.
+# Trigger interval of the live refresh: live fixtures and standings are polled every five minutes.
 LIVE_INTERVAL = "5 minutes"
 
 COUNTS_SCHEMA = "feed string, team_id int, documents bigint"

@@ -97,3 +97,17 @@ def test_full_refresh_is_repeatable(spark, landing, tmp_path):
     second = dict(map(tuple, runs.full_refresh(spark, landing.root, out).collect()))
     assert first == second
     assert first["raw_players"] == 1 and first["top_scorers"] == 1 and first["knockout_results"] == 1
+
+
+def test_team_form_reads_newest_first(spark, landing):
+    def match(fid, day, home, away, hg, ag):
+        return {"fixture": {"id": fid, "date": f"2030-06-{day:02d}T16:00:00+00:00", "status": {"short": "FT"}},
+                "teams": {"home": {"name": home}, "away": {"name": away}}, "goals": {"home": hg, "away": ag}}
+    docs = [match(1, 1, "A", "B", 1, 0), match(2, 2, "B", "A", 2, 0), match(3, 3, "A", "C", 1, 1),
+            match(4, 4, "C", "A", 0, 3), match(5, 5, "A", "B", None, 1), match(6, 6, "B", "A", 0, 1),
+            match(7, 7, "A", "C", 2, 0)]
+    landing.write("fixtures", [(1, 1, 2030, at(1), body(*docs))])
+    form = {r.team: (r.form, r.wins, r.draws, r.losses) for r in scoped.team_form(spark, landing.root).collect()}
+    # A, newest first: W (7), W (6), D (5, NULL score), W (4), D (3); match 2 and 1 are older than five
+    assert form["A"] == ("WWDWD", 3, 2, 0)
+    assert form["C"] == ("LLD", 0, 1, 2)
