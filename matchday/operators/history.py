@@ -12,6 +12,9 @@ from matchday.operators.unwrap import documents
 
 ORDER = ("poll_id", "seq")
 
+# The part of a fixture document the change log compares, read as text like the flat fixtures.
+FIXTURE_STATE = "fixture struct<status: struct<short: string>>, goals struct<home: string, away: string>"
+
 
 def _same(a: Column, b: Column, fields: Sequence[str]) -> Column:
     cond = F.lit(True)
@@ -30,39 +33,40 @@ def changes_by_key(
     """Rows whose ``values`` differ from the previous row of the same ``key``.
 
     The first row of every key is always kept; NULL equals NULL. Exact copies
-    of a row (same ``order`` and values) count once.
+    of a row (same ``order`` and values) count once. Output columns: ``rows``'
+    columns plus ``_prev`` (struct of the previous row's ``values``, NULL for
+    the first row of a key).
 
     A key may hold a large share of all rows (a match polled every few minutes
-    for weeks), so the comparison is not a window over the whole key. Rows are
-    split into ``bucket`` slices (e.g. the hour of the poll, which must not
-    decrease along ``order``); each slice receives the last row of the
-    preceding slice of its key, taken from a small pre-aggregated table, and
-    compares within the slice. Output columns: ``rows``' columns plus
-    ``_prev`` (struct of the previous row's ``values``, NULL for the first).
+    for weeks), so the comparison is not one window over the whole key. Rows
+    are shuffled once, by key and ``bucket`` (e.g. the hour of the poll, which
+    must not decrease along ``order``), and compared within their slice. Only
+    the first row of each slice needs the previous slice: those rows, one per
+    slice and carrying their slice's last state, are compared along the key in
+    a second, small window. Both branches read the same shuffle.
     """
     cols = rows.columns
-    tagged = rows.withColumn("_bucket", bucket)
     state = F.struct(*values)
-    last = tagged.groupBy(key, "_bucket").agg(
-        F.max_by(F.struct(*cols), F.struct(*order)).alias("_last")
+    in_slice = Window.partitionBy(key, "_bucket").orderBy(*order)
+    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = rows.withColumn("_bucket", bucket).select(
+        *cols,
+        "_bucket",
+        F.row_number().over(in_slice).alias("_n"),
+        F.lag(state).over(in_slice).alias("_prev"),
+        F.last(state).over(whole_slice).alias("_slice_last"),
     )
-    by_key = Window.partitionBy(key).orderBy("_bucket")
-    carried = (
-        last.select(key, F.lead("_bucket").over(by_key).alias("_bucket"), "_last")
-        .filter(F.col("_bucket").isNotNull())
-        .select(*[F.col(f"_last.{c}").alias(c) for c in cols], "_bucket", F.lit(True).alias("_carried"))
+    inside = marked.filter((F.col("_n") > 1) & ~_same(state, F.col("_prev"), values)).select(*cols, "_prev")
+    firsts = marked.filter(F.col("_n") == 1).withColumn(
+        "_prev", F.lag("_slice_last").over(Window.partitionBy(key).orderBy("_bucket"))
     )
-    both = tagged.withColumn("_carried", F.lit(False)).unionByName(carried)
-    in_slice = Window.partitionBy(key, "_bucket").orderBy(*order, F.col("_carried").desc())
-    prev = F.lag(state).over(in_slice)
-    marked = both.withColumn("_prev", prev)
-    changed = F.col("_prev").isNull() | ~_same(state, F.col("_prev"), values)
-    return marked.filter(~F.col("_carried") & changed).select(*cols, "_prev")
+    opening = firsts.filter(F.col("_prev").isNull() | ~_same(state, F.col("_prev"), values)).select(*cols, "_prev")
+    return inside.unionByName(opening)
 
 
 def fixture_state_changes(checked_fixtures: DataFrame) -> DataFrame:
     """Every fixture document whose status or score differs from that fixture's previous one."""
-    d = F.from_json("doc", schemas.FIXTURE_DOC)
+    d = F.from_json("doc", FIXTURE_STATE)
     states = documents(checked_fixtures).select(
         F.col("id").cast("int").alias("fixture_id"),
         "poll_id",

@@ -30,6 +30,27 @@ def standing_rows(checked: DataFrame) -> DataFrame:
     return documents(checked).select("league", "season", "poll_id", "seq", "fetched_at", F.col("doc").alias("data"))
 
 
+def latest_standing_rows(checked: DataFrame, group: list[str]) -> DataFrame:
+    """Documents of the latest non-empty valid call per ``group``, picked before unwrapping.
+
+    The choice is an aggregate over whole calls, so every task keeps one
+    candidate call per group and only those cross the shuffle; bodies of
+    superseded calls are never shuffled. A call's documents stay together, as
+    they came in one response.
+    """
+    nonempty = checked.filter(F.col("reason").isNull() & (F.size("docs") > 0))
+    best = nonempty.groupBy(*group).agg(
+        F.max_by(F.struct("league", "season", "poll_id", "fetched_at", "docs"), F.col("poll_id")).alias("c")
+    )
+    return best.select(
+        F.col("c.league").alias("league"),
+        F.col("c.season").alias("season"),
+        F.col("c.poll_id").alias("poll_id"),
+        F.col("c.fetched_at").alias("fetched_at"),
+        F.posexplode("c.docs").alias("seq", "_d"),
+    ).select("league", "season", "poll_id", "seq", "fetched_at", F.col("_d.doc").alias("data"))
+
+
 def squad_rows(checked: DataFrame) -> DataFrame:
     return first_documents(checked).select("team_id", "poll_id", "fetched_at", F.col("doc").alias("data"))
 
@@ -51,14 +72,14 @@ def load_fixtures(checked: DataFrame, stored: DataFrame | None = None) -> DataFr
 
 
 def load_standings(checked: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    new = standing_rows(checked)
+    new = latest_standing_rows(checked, ["league", "season"])
     return merge.snapshot_replace(_stored_or_empty(stored, new), new, ["league", "season"])
 
 
 def load_standings_whole_table(checked: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The whole table becomes the latest non-empty standings call, whatever its league."""
     columns = ["poll_id", "seq", "league", "season", "fetched_at", "data"]
-    new = standing_rows(checked)
+    new = latest_standing_rows(checked, [])
     return merge.snapshot_replace(_stored_or_empty(stored, new), new, []).select(*columns)
 
 
