@@ -31,11 +31,15 @@ def flatten_fixtures(raw_fixtures: DataFrame, keep: list[str] | None = None) ->
     return compute_once(flat)
 
 
-def flatten_players(raw_players: DataFrame) -> DataFrame:
-    """Player fields, and team, goals and rating of the first statistics entry."""
+def flatten_players(raw_players: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Player fields, and team, goals and rating of the first statistics entry.
+
+    Store columns named in ``keep`` follow the seven text columns.
+    """
+    keep = keep or []
     d = F.col("d")
     first = F.get(d["statistics"], 0)
-    flat = raw_players.select(F.from_json("data", schemas.PLAYER_DOC).alias("d")).select(
+    flat = raw_players.select(F.from_json("data", schemas.PLAYER_DOC).alias("d"), *keep).select(
         d["player"]["id"].alias("player_id"),
         d["player"]["name"].alias("name"),
         d["player"]["nationality"].alias("nationality"),
@@ -43,6 +47,7 @@ def flatten_players(raw_players: DataFrame) -> DataFrame:
         first["team"]["name"].alias("team"),
         first["goals"]["total"].alias("goals"),
         first["games"]["rating"].alias("rating"),
+        *keep,
     )
     return compute_once(flat)
 

@@ -76,7 +76,15 @@ def flatten_fixtures(spark, tables_dir):
 
 
 def flatten_players(spark, tables_dir):
-    return flatten.flatten_players(raw_players(spark, tables_dir))
+    """Flat players of every appended document, repeated deliveries once.
+
+    Flattening is per document, so it runs before the deduplication: the
+    shuffle that collapses repeated calls carries seven short text columns
+    instead of whole JSON documents.
+    """
+    docs = raw.player_rows(checked(spark, tables_dir, "players"))
+    flat = flatten.flatten_players(docs, keep=["poll_id", "seq"])
+    return flat.dropDuplicates(["poll_id", "seq"]).drop("poll_id", "seq")
 
 
 def flatten_standings(spark, tables_dir):
