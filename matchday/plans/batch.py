@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from matchday.config import FEEDS, KNOCKOUT_CUTOFF, LEADERBOARD_SIZE
 from matchday.operators import approx, audit, boards, flatten, history, quality, raw, reports, staging
+from matchday.operators.unwrap import first_documents
 from matchday.operators.unwrap import response_unwrap as _unwrap
 from matchday.operators.validate import call_stats, check_calls, rejected_calls
 from matchday.sources.landing import read_calls, read_tracked_teams
@@ -264,7 +265,38 @@ def distinct_players_approx(spark, tables_dir):
     return approx.distinct_players_approx(raw_players(spark, tables_dir))
 
 
-def in_play(fixtures: DataFrame) -> DataFrame:
-    from matchday.config import IN_PLAY_STATUSES
 
-    return fixtures.filter(F.col("status").isin(list(IN_PLAY_STATUSES)))
+
+def response_first(spark, tables_dir):
+    """``response[0]`` of every valid squads call that has one, repeated calls once."""
+    docs = first_documents(checked(spark, tables_dir, "squads"))
+    return docs.select("feed", "poll_id", "team_id", "fetched_at", "doc").dropDuplicates(["poll_id"])
+
+
+def raw_keyed(spark, tables_dir):
+    """Documents of all four feeds with the key their store uses, before any merge.
+
+    key: ``fixture.id`` for fixtures, ``player.id`` for players (stored with the
+    requested team), the requested team for squads, none for standings (a
+    snapshot per league and season). Repeated calls once.
+    """
+    c = {feed: checked(spark, tables_dir, feed) for feed in ("fixtures", "standings", "squads", "players")}
+    cols = ["feed", "key", "team_id", "poll_id", "seq", "fetched_at", "data"]
+    fixtures = raw.fixture_rows(c["fixtures"]).select(
+        F.lit("fixtures").alias("feed"), F.col("fixture_id").alias("key"), F.lit(None).cast("int").alias("team_id"),
+        "poll_id", "seq", "fetched_at", "data",
+    )
+    standings = raw.standing_rows(c["standings"]).select(
+        F.lit("standings").alias("feed"), F.lit(None).cast("int").alias("key"), F.lit(None).cast("int").alias("team_id"),
+        "poll_id", "seq", "fetched_at", "data",
+    )
+    squads = raw.squad_rows(c["squads"]).select(
+        F.lit("squads").alias("feed"), F.col("team_id").alias("key"), "team_id",
+        "poll_id", F.lit(0).alias("seq"), "fetched_at", "data",
+    )
+    players = raw.player_rows(c["players"]).select(
+        F.lit("players").alias("feed"), F.col("player_id").alias("key"), "team_id",
+        "poll_id", "seq", "fetched_at", "data",
+    )
+    parts = [p.select(*cols).dropDuplicates(["poll_id", "seq"]) for p in (fixtures, standings, squads, players)]
+    return _union(parts)

@@ -53,3 +53,14 @@ def test_response_unwrap_keeps_positions_and_counts_copies_once(spark, landing):
     landing.write("players", [(2, 5, 2030, 1, at(2), body({"player": {"id": 3}}))])
     rows = batch.response_unwrap(spark, landing.root).orderBy("feed", "seq").collect()
     assert [(r.feed, r.poll_id, r.seq) for r in rows] == [("fixtures", 1, 0), ("fixtures", 1, 1), ("players", 2, 0)]
+
+
+def test_response_first_and_raw_keyed(spark, landing):
+    landing.write("squads", [(1, 7, at(1), body({"team": {"id": 70}}, {"team": {"id": 99}})),
+                             (1, 7, at(1), body({"team": {"id": 70}}, {"team": {"id": 99}})),
+                             (2, 8, at(2), body())])
+    landing.write("fixtures", [(3, 1, 2030, at(3), body({"fixture": {"id": 5}}))])
+    firsts = [(r.poll_id, r.team_id) for r in batch.response_first(spark, landing.root).collect()]
+    assert firsts == [(1, 7)]
+    keyed = sorted((r.feed, r.key, r.poll_id, r.seq) for r in batch.raw_keyed(spark, landing.root).collect())
+    assert keyed == [("fixtures", 5, 3, 0), ("squads", 7, 1, 0)]
