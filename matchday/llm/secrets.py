@@ -1,0 +1,116 @@
+"""Secret scan: fixed patterns for known kinds, character Markov models for any other random string.
+
+Two first-order models of characters, one of random strings and one of ordinary identifiers, are trained from
+labelled samples. A long unbroken token counts as a secret where the random model explains it clearly better.
+Everything is built from column expressions.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Patterns of the known kinds, in reporting order: pattern, group that holds the secret, its least length.
+KINDS = {
+    "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    "access": (r"AKIA[A-Z0-9]+", 0, 20),
+    "hex": (r"[0-9a-f]{24,}", 0, 24),
+}
+#: Tokens that the Markov models judge.
+TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
+#: Mean log-likelihood ratio per character pair from which a token is reported.
+THRESHOLD = 0.7
+
+
+def _pairs(text: Column) -> Column:
+    """Index of each pair of neighbouring characters, for texts of characters in ``ALPHABET``."""
+    code = lambda i: F.instr(F.lit(ALPHABET), F.substring(text, i, 1)) - 1
+    return F.when(F.length(text) > 1, F.transform(F.sequence(F.lit(1), F.length(text) - 1), lambda i: code(i) * len(ALPHABET) + code(i + 1)))
+
+
+def fit_markov(samples: DataFrame) -> list[float]:
+    """Log-likelihood ratio of each character pair from ``text`` and ``is_random``, with add-one smoothing.
+
+    The driver receives two counts per pair of characters at most, however many samples there are.
+    """
+    size = len(ALPHABET)
+    counts = {True: [1.0] * size**2, False: [1.0] * size**2}
+    starts = samples.select("is_random", "text", F.explode(F.sequence(F.lit(1), F.greatest(F.length("text") - 1, F.lit(1)))).alias("i"))
+    pairs = starts.select("is_random", F.substring("text", F.col("i"), F.lit(2)).alias("pair")).where(F.col("pair").rlike(f"^[{ALPHABET}]{{2}}$"))
+    for r in pairs.groupBy("is_random", "pair").count().collect():
+        counts[r["is_random"]][ALPHABET.index(r["pair"][0]) * size + ALPHABET.index(r["pair"][1])] += r["count"]
+    share = {k: [math.log(n / sum(v[i - i % size:i - i % size + size])) for i, n in enumerate(v)] for k, v in counts.items()}
+    return [a - b for a, b in zip(share[True], share[False], strict=True)]
+
+
+def labelled_samples(spark: SparkSession, docs: DataFrame, max_docs: int = 300, random_strings: int = 5_000) -> DataFrame:
+    """Samples for ``fit_markov``: digests in base 16 and 64 as random strings, words and joined words as identifiers.
+
+    The words come from the ``max_docs`` documents with the smallest ids, which bounds the sample. Words with
+    digits are left out, as they may be secrets themselves.
+    """
+    digest = F.sha2(F.col("id").cast("string"), 256)
+    made = spark.range(random_strings).select(F.when(F.col("id") % 4 == 0, digest).otherwise(F.base64(F.unhex(digest))).alias("text"), F.lit(True).alias("is_random"))
+    last = docs.select("doc_id").orderBy("doc_id").limit(max_docs).agg(F.max("doc_id")).first()[0]
+    split = F.filter(F.split(F.coalesce("text", F.lit("")), r"[^A-Za-z0-9]+"), lambda w: F.length(w).between(3, 40) & ~w.rlike("[0-9]"))
+    words = docs.where(F.col("doc_id") <= F.lit(last)).select(F.posexplode(split).alias("i", "w"))
+    joined = F.when(F.col("i") % 3 == 0, F.concat_ws("_", "w", "w")).when(F.col("i") % 3 == 1, F.upper("w")).otherwise(F.concat(F.initcap("w"), F.lit("Id")))
+    plain = words.select(F.explode(F.array("w", joined)).alias("text"), F.lit(False).alias("is_random"))
+    return made.unionByName(plain)
+
+
+def _spans(text: Column, kind: str, order: int, pattern: str, group: int, least: int) -> Column:
+    """Matches of a pattern as structs in text order, leftmost and without overlap, in code points.
+
+    The text between matches comes from ``split``, so every start is a sum of lengths.
+    """
+    found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    held = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
+    rows = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), F.arrays_zip(found.alias("a"), held.alias("b")), lambda gap, m: F.struct(F.length(gap).alias("gap"), F.length(m["a"]).alias("size"), F.length(m["b"]).alias("held"), m["a"].alias("value")))
+    empty = F.array().cast("array<struct<start:int,kind_order:int,end:int,kind:string,value:string>>")
+    step = lambda acc, m: F.struct(
+        (acc["at"] + m["gap"] + m["size"]).alias("at"),
+        F.when(m["held"] < least, acc["spans"]).otherwise(F.concat(acc["spans"], F.array(F.struct(
+            (acc["at"] + m["gap"]).alias("start"), F.lit(order).alias("kind_order"), (acc["at"] + m["gap"] + m["size"]).alias("end"), F.lit(kind).alias("kind"), m["value"].alias("value"),
+        )))).alias("spans"),
+    )
+    spans = F.aggregate(rows, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda acc: acc["spans"])
+    return F.when(text.rlike(pattern), spans).otherwise(empty)
+
+
+def scan_secrets(docs: DataFrame, odds: list[float]) -> DataFrame:
+    """Adds ``secrets`` to every row: an array of start, kind_order, end, kind and value, by start, then kind.
+
+    Positions are code points from 0, ends exclusive. Matches of the known kinds always stay; the Markov models,
+    given as ``odds`` from ``fit_markov``, add ``random`` spans where no known kind overlaps. Null and
+    empty texts have an empty array. A column of that name in the input is replaced.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    table = F.lit(odds)
+    ratio = lambda token: F.aggregate(_pairs(token), F.lit(0.0), lambda total, pair: total + F.get(table, pair)) / (F.length(token) - 1)
+    base = F.concat(*[_spans(text, kind, i, *rule) for i, (kind, rule) in enumerate(KINDS.items())])
+    tokens = _spans(text, "random", len(KINDS), TOKEN, 0, 20)
+    apart = lambda t: ~F.exists("_base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
+    added = F.filter("_tokens", lambda t: apart(t) & (ratio(t["value"]) >= THRESHOLD))
+    return docs.drop("secrets").withColumns({"_base": base, "_tokens": tokens}).withColumn("secrets", F.sort_array(F.concat("_base", added))).drop("_base", "_tokens")
+
+
+def as_text(spans: Column) -> Column:
+    """``kind:start:end`` of each span, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
+    """The text with each run of overlapping spans replaced by a mark; texts without spans stay as they are."""
+    def step(acc: Column, s: Column) -> Column:
+        new = s["start"] >= acc["at"]
+        return F.struct(
+            F.when(new, F.concat(acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark))).otherwise(acc["out"]).alias("out"),
+            F.greatest(acc["at"], s["end"]).alias("at"),
+        )
+
+    done = F.aggregate(spans, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), step, lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, done).otherwise(text)
