@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm import decontamination, secrets, url_filter, vector_search
+from matchday.llm import decontamination, secret_scan, url_filter, vector_search
 from matchday.llm.near_duplicates import near_duplicate_groups
 from matchday.llm.repeated_text import without_repeats
+from matchday.llm.toxicity import fit_toxicity, score_toxicity
 
 #: Verdicts by host and path; the longest that fits wins.
 URL_RULES = {
@@ -34,10 +35,10 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document, counted by kind and listed with their positions."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    found = secrets.scan_secrets(docs, secrets.fit_markov(secrets.labelled_samples(spark, docs)))
+    found = secret_scan.scan_secrets(docs, secret_scan.fit_markov(secret_scan.labelled_samples(spark, docs)))
     of = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    base = F.filter("secrets", lambda s: s["kind_order"] < len(secrets.KINDS))
-    return found.select("doc_id", *map(of, secrets.KINDS), F.sha2(secrets.as_text(base), 256).alias("base_sha256"), secrets.as_text(F.col("secrets")).alias("spans"))
+    base = F.filter("secrets", lambda s: s["kind_order"] < len(secret_scan.KINDS))
+    return found.select("doc_id", *map(of, secret_scan.KINDS), F.sha2(secret_scan.as_text(base), 256).alias("base_sha256"), secret_scan.as_text(F.col("secrets")).alias("spans"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,3 +62,12 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document earlier documents repeat, and a digest of what is left."""
     kept = without_repeats(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document. A third of the ids, by checksum, is held out from learning."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = fit_toxicity(docs, table(spark, folder, "labels").where(~held_out))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))

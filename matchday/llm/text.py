@@ -16,7 +16,6 @@ PIECE = 1 << 19
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -52,6 +51,10 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+#: What each byte adds to a hash.
+_CODES = mixed(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
+
+
 def _power(name: str, base: np.uint64, size: int) -> np.ndarray:
     if len(_powers[name]) < size:
         values = np.full(max(size, 2 * len(_powers[name]), PIECE), base, np.uint64)
