@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchday.llm import decontamination, secret_scan, url_filter, vector_search
 from matchday.llm.near_duplicates import near_duplicate_groups
+from matchday.llm.piece_encoding import default_model, encode, load_pieces
 from matchday.llm.repeated_text import without_repeats
 from matchday.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -71,3 +72,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_toxicity(docs, table(spark, folder, "labels").where(~held_out))
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))
+
+
+def piece_ids(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """The piece ids of every document. The model file is by default the one in the folder TOKENIZER_DIR."""
+    return encode(table(spark, folder, "documents"), load_pieces(model or default_model())).withColumn("n_pieces", F.size("pieces"))
