@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.llm import decontamination, secret_scan, url_filter, vector_search
+from matchday.llm.html_extraction import extract_main_text, fit_trees
+from matchday.llm.license_scan import find_notices
 from matchday.llm.near_duplicates import near_duplicate_groups
 from matchday.llm.piece_encoding import default_model, encode, load_pieces
 from matchday.llm.repeated_text import without_repeats
@@ -77,3 +79,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def piece_ids(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """The piece ids of every document. The model file is by default the one in the folder TOKENIZER_DIR."""
     return encode(table(spark, folder, "documents"), load_pieces(model or default_model())).withColumn("n_pieces", F.size("pieces"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in all documents, with the words in which they differ from the usual wording."""
+    return find_notices(table(spark, folder, "documents"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, by trees that learn from pages of the same table."""
+    pages = table(spark, folder, "pages")
+    return extract_main_text(pages, fit_trees(pages)).withColumn("n_chars", F.length("text").cast("long"))

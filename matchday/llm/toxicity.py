@@ -8,13 +8,14 @@ text of that length, by the extreme-value law of such sums, and a logistic curve
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchday.llm.text import RangeHash, as_bytes, lower_ascii, pieces, word_bounds
 
@@ -138,10 +139,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000) -
     return model._replace(curve=curve) if toxic else model
 
 
-def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id``, ``toxicity`` from 0 to 1, and ``passages``: an array of first word, end and sum, for every row.
+def score_toxicity(docs: DataFrame, model: Model, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep``, ``toxicity`` from 0 to 1, and ``passages``: an array of first word, end and sum, for every row.
 
-    Only ``text`` is judged. Null and empty texts have no passage and a low score, like any text without a known stem.
+    Columns of the input that have one of the added names are replaced. Only ``text`` is judged. Null and empty texts have no passage and a low score, like any text without a known stem.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,6 +151,9 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
                 best = np.array([max((s for _, _, s in found), default=0.0) for _, found in rows])
                 p = 1 / (1 + np.exp(-_evidence(np.array([n for n, _ in rows]), best) @ model.curve))
                 passages = pa.array([[{"first": a, "end": b, "sum": s} for a, b, s in found] for _, found in rows], pa.list_(pa.struct({"first": pa.int32(), "end": pa.int32(), "sum": pa.float64()})))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(p), passages], ["doc_id", "toxicity", "passages"])
+                yield pa.RecordBatch.from_arrays([*map(part.column, keep), pa.array(p), passages], [*keep, "toxicity", "passages"])
 
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, toxicity double, passages array<struct<first:int,end:int,sum:double>>")
+    keep = [c for c in keep if c not in ("toxicity", "passages")]
+    kind = docs.select(keep).schema
+    added = T.StructType.fromDDL("toxicity double, passages array<struct<first:int,end:int,sum:double>>")
+    return docs.select(*{*keep, "text"}).mapInArrow(score, T.StructType([*kind, *added]))
