@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from matchday.llm.text import PIECE, RangeHash, as_bytes, pieces
 LENGTH, TOKEN = 50, 16
 #: A run of neighbouring strings is stored as ``first * RUN + count``.
 RUN = 64
+NO_ID = -(1 << 63)
 
 
 def suffixes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -33,6 +35,7 @@ def suffixes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     """
     window = LENGTH - TOKEN + 1
     parts = []
+    short = np.uint64((1 << 48) - 1)  # enough to tell tokens apart in most cases; the bytes themselves decide
     for begin in range(0, max(1, len(data) - LENGTH + 1), 2 * PIECE):
         part = data[begin:begin + 2 * PIECE + LENGTH - 1]
         if len(part) < LENGTH:
@@ -56,7 +59,7 @@ def suffixes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
         new = np.flatnonzero(np.concatenate([[True], (token[1:] != token[:-1]) | (first[1:] != first[:-1] + 1)]))
         count = np.diff(np.append(new, len(first)))
         first, token = first[new], token[new]
-        parts.append((hashed(token, token + TOKEN), first + begin, count, hashed(first, first + count + LENGTH - 1)))
+        parts.append((hashed(token, token + TOKEN) & short, first + begin, count, hashed(first, first + count + LENGTH - 1)))
     return tuple(np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 2, np.zeros(0, np.uint64))
 
 
@@ -68,9 +71,9 @@ def _suffix_table(docs: DataFrame) -> DataFrame:
                 token, first, count, covered = suffixes(data, offsets)
                 text = np.searchsorted(offsets, first, side="right") - 1
                 ids = part.column("doc_id").take(pa.array(text))
-                yield pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(covered.view(np.int64)), ids, pa.array((first - offsets[text]) * RUN + count)], ["token", "covered", "doc_id", "run"])
+                yield pa.RecordBatch.from_arrays([pa.array(covered.view(np.int64)), pa.array(token.view(np.int64)), ids, pa.array((first - offsets[text]) * RUN + count)], ["covered", "token", "doc_id", "run"])
 
-    return docs.mapInArrow(find, "token long, covered long, doc_id long, run long")
+    return docs.mapInArrow(find, "covered long, token long, doc_id long, run long")
 
 
 def _by_group(batches: Iterator[pa.RecordBatch], rows: int = 1 << 18) -> Iterator[pa.Table]:
@@ -113,23 +116,34 @@ def _neighbours(suffix_table: DataFrame) -> DataFrame:
     return dealt.mapInArrow(compare, "doc_id long, run long, token long, repeated boolean")
 
 
-def _with_bytes(runs: DataFrame, docs: DataFrame) -> DataFrame:
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the compressed ``text``, which the steps that need whole texts read from one shuffle."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([compress(t.as_buffer()) for t in batch.column("text")], pa.binary())], ["doc_id", "packed"])
+
+    # joins add this filter to some of their inputs; with it in all of them, their shuffles are the same
+    return docs.mapInArrow(pack, "doc_id long, packed binary").where("doc_id is not null")
+
+
+def _with_bytes(runs: DataFrame, packed: DataFrame) -> DataFrame:
     """Adds the bytes that each run covers."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, wanted in zip(batch.column("text"), batch.column("runs"), strict=True):
-                data = text.as_buffer()
+            for packed, wanted in zip(batch.column("packed"), batch.column("runs"), strict=True):
+                data = zstandard.decompress(packed.as_buffer())
                 for item in wanted.values.to_pylist():
                     first, count = divmod(item["run"], RUN)
-                    out.append(bytes(data[first:first + count + LENGTH - 1]))
+                    out.append(data[first:first + count + LENGTH - 1])
             runs = batch.column("runs")
             rows = runs.flatten()
             ids = batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(runs)), np.diff(runs.offsets.to_numpy()))))
             yield pa.RecordBatch.from_arrays([ids, rows.field("run"), rows.field("token"), pa.array(out, pa.binary())], ["doc_id", "run", "token", "bytes"])
 
     grouped = runs.groupBy("doc_id").agg(F.collect_list(F.struct("run", "token")).alias("runs"))
-    return docs.join(grouped, "doc_id").select("doc_id", "text", "runs").mapInArrow(cut, "doc_id long, run long, token long, bytes binary")
+    return packed.join(grouped, "doc_id").select("doc_id", "packed", "runs").mapInArrow(cut, "doc_id long, run long, token long, bytes binary")
 
 
 def _repeated_strings(runs: DataFrame) -> DataFrame:
@@ -164,19 +178,20 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``, the other bytes as binary, for
     every row. Texts are UTF-8 bytes; strings never reach over a text's end and are judged on the input.
     Null and empty texts, and those under 50 bytes, lose nothing. Rows of one ``doc_id`` are not compared with each other.
-    Other columns are ignored.
+    Rows without a ``doc_id`` come before all others. Other columns are ignored.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    packed = _packed(docs)
     found = _neighbours(_suffix_table(docs))
-    strings = _repeated_strings(_with_bytes(found.where("not repeated"), docs))
+    strings = _repeated_strings(_with_bytes(found.where("not repeated"), packed))
     runs = found.where("repeated").select("doc_id", "run").unionByName(strings).groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces(batch):
-                rows = []
-                for text, wanted in zip(part.column("text"), part.column("runs"), strict=True):
-                    data = np.frombuffer(text.as_buffer(), np.uint8)
+            for start in range(0, batch.num_rows, 256):
+                part, rows = batch.slice(start, 256), []
+                for text, wanted in zip(part.column("packed"), part.column("runs"), strict=True):
+                    data = np.frombuffer(zstandard.decompress(text.as_buffer()), np.uint8)
                     if not wanted.is_valid:
                         rows.append((len(data), 0, 0, data.tobytes()))
                         continue
@@ -187,5 +202,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = docs.join(runs, "doc_id", "left").select("doc_id", "text", "runs")
-    return joined.mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    joined = packed.join(runs, "doc_id", "left").select("doc_id", "packed", "runs")
+    done = joined.mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return done.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
