@@ -24,6 +24,7 @@ from matchday.llm.text import PIECE, RangeHash, as_bytes, pieces
 LENGTH, TOKEN = 50, 16
 #: A run of neighbouring strings is stored as ``first * RUN + count``.
 RUN = 64
+LEAD = np.uint64(0xFFFFFFFF)
 NO_ID = -(1 << 63)
 
 
@@ -64,6 +65,11 @@ def suffixes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _suffix_table(docs: DataFrame) -> DataFrame:
+    """``lead``, ``rest``, ``doc_id`` and ``run`` of every token.
+
+    This table is the largest to be shuffled, so 96 bits hold both hashes: ``lead`` has 32 of the token's 48, and ``rest`` the
+    others above 48 of the covered bytes. Only runs at equal tokens are told apart by the latter.
+    """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch):
@@ -71,13 +77,14 @@ def _suffix_table(docs: DataFrame) -> DataFrame:
                 token, first, count, covered = suffixes(data, offsets)
                 text = np.searchsorted(offsets, first, side="right") - 1
                 ids = part.column("doc_id").take(pa.array(text))
-                yield pa.RecordBatch.from_arrays([pa.array(covered.view(np.int64)), pa.array(token.view(np.int64)), ids, pa.array((first - offsets[text]) * RUN + count)], ["covered", "token", "doc_id", "run"])
+                rest = token >> np.uint64(32) << np.uint64(48) | covered >> np.uint64(16)
+                yield pa.RecordBatch.from_arrays([pa.array(rest.view(np.int64)), pa.array((token & LEAD).view(np.int64)), ids, pa.array((first - offsets[text]) * RUN + count)], ["rest", "lead", "doc_id", "run"])
 
-    return docs.mapInArrow(find, "covered long, token long, doc_id long, run long")
+    return docs.mapInArrow(find, "rest long, lead long, doc_id long, run long")
 
 
-def _by_group(batches: Iterator[pa.RecordBatch], rows: int = 1 << 18) -> Iterator[pa.Table]:
-    """Sorted batches put together anew, so that no group of equal tokens is cut, with about ``rows`` rows each."""
+def _by_group(batches: Iterator[pa.RecordBatch], key: str, rows: int = 1 << 18) -> Iterator[pa.Table]:
+    """Sorted batches put together anew, so that no group of equal keys is cut, with about ``rows`` rows each."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)
@@ -85,8 +92,8 @@ def _by_group(batches: Iterator[pa.RecordBatch], rows: int = 1 << 18) -> Iterato
         if size < rows:
             continue
         table = pa.Table.from_batches(held)
-        token = table.column("token").to_numpy()
-        cut = int(np.searchsorted(token, token[-1]))
+        keys = table.column(key).to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1]))
         if cut:
             yield table.slice(0, cut)
             held, size = table.slice(cut).to_batches(), table.num_rows - cut
@@ -100,19 +107,20 @@ def _neighbours(suffix_table: DataFrame) -> DataFrame:
     The latter are the first of their kind where other texts go on differently around the same token.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _by_group(batches):
-            token, covered, doc = (table.column(c).to_numpy() for c in ("token", "covered", "doc_id"))
+        for table in _by_group(batches, "lead"):
+            lead, rest, doc = (table.column(c).to_numpy() for c in ("lead", "rest", "doc_id"))
+            token = lead | (rest >> 48 & 0xFFFF) << 32
             new_token = np.concatenate([[True], token[1:] != token[:-1]])
-            new = new_token | np.concatenate([[True], covered[1:] != covered[:-1]])
+            new = new_token | np.concatenate([[True], rest[1:] != rest[:-1]])
             starts = np.flatnonzero(new)
             kind = np.cumsum(new) - 1
             repeated = doc > doc[starts][kind]
             kinds = np.add.reduceat(new.astype(np.int64), np.flatnonzero(new_token))[np.cumsum(new_token) - 1]
             wanted = repeated | (~repeated & (kinds > 1) & (new | (doc == doc[starts][kind])))
-            out = table.select(["doc_id", "run", "token"]).append_column("repeated", pa.array(repeated))
+            out = table.select(["doc_id", "run"]).append_column("token", pa.array(token)).append_column("repeated", pa.array(repeated))
             yield from out.filter(pa.array(wanted)).to_batches()
 
-    dealt = suffix_table.repartitionByRange("token").sortWithinPartitions("token", "covered", "doc_id")
+    dealt = suffix_table.repartitionByRange("lead").sortWithinPartitions("lead", "rest", "doc_id")
     return dealt.mapInArrow(compare, "doc_id long, run long, token long, repeated boolean")
 
 
@@ -149,7 +157,7 @@ def _with_bytes(runs: DataFrame, packed: DataFrame) -> DataFrame:
 def _repeated_strings(runs: DataFrame) -> DataFrame:
     """Of runs with their bytes, the strings that an earlier document has too: ``doc_id`` and ``run``."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _by_group(batches, 1 << 15):
+        for table in _by_group(batches, "token", 1 << 15):
             table = table.combine_chunks()
             data, offsets = as_bytes_of_binary(table.column("bytes").chunk(0) if table.num_rows else pa.array([], pa.binary()))
             count = np.diff(offsets) - LENGTH + 1
