@@ -32,17 +32,23 @@ def _pairs(text: Column) -> Column:
 
 
 def fit_markov(samples: DataFrame) -> list[float]:
-    """Log-likelihood ratio of each character pair from ``text`` and ``is_random``, with add-one smoothing.
+    """Log-likelihood ratio of each character pair from ``text`` and ``is_random``.
 
+    Rare pairs lean on how often their second character occurs at all, so digits count even after a letter that
+    no identifier of the sample has before a digit.
     The driver receives two counts per pair of characters at most, however many samples there are.
     """
     size = len(ALPHABET)
-    counts = {True: [1.0] * size**2, False: [1.0] * size**2}
+    counts = {True: [0.0] * size**2, False: [0.0] * size**2}
     starts = samples.select("is_random", "text", F.explode(F.sequence(F.lit(1), F.greatest(F.length("text") - 1, F.lit(1)))).alias("i"))
     pairs = starts.select("is_random", F.substring("text", F.col("i"), F.lit(2)).alias("pair")).where(F.col("pair").rlike(f"^[{ALPHABET}]{{2}}$"))
     for r in pairs.groupBy("is_random", "pair").count().collect():
         counts[r["is_random"]][ALPHABET.index(r["pair"][0]) * size + ALPHABET.index(r["pair"][1])] += r["count"]
-    share = {k: [math.log(n / sum(v[i - i % size:i - i % size + size])) for i, n in enumerate(v)] for k, v in counts.items()}
+    share = {}
+    for kind, n in counts.items():
+        second = [(sum(n[i::size]) + 0.5) / (sum(n) + 0.5 * size) for i in range(size)]
+        first = [sum(n[i:i + size]) for i in range(0, size**2, size)]
+        share[kind] = [math.log((x + 20 * second[i % size]) / (first[i // size] + 20)) for i, x in enumerate(n)]
     return [a - b for a, b in zip(share[True], share[False], strict=True)]
 
 
