@@ -1,12 +1,16 @@
-"""Approximate distinct counts for very large stores (HyperLogLog++ sketches)."""
+"""Approximate distinct counts for very large stores (HyperLogLog sketches)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the sketches: 1%, well inside a 5% error budget.
-RSD = 0.01
+# Sketches of 2**12 buckets have a standard error of 1.6%, well inside a 5% error budget.
+BUCKET_BITS = 12
+
+
+def _distinct(column: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, BUCKET_BITS))
 
 
 def team_stats_approx(stg_squads: DataFrame) -> DataFrame:
@@ -15,7 +19,7 @@ def team_stats_approx(stg_squads: DataFrame) -> DataFrame:
         stg_squads.groupBy("team_name")
         .agg(
             F.count("player_id").alias("total_players"),
-            F.approx_count_distinct("position", RSD).alias("positions_estimate"),
+            _distinct("position").alias("positions_estimate"),
         )
         .orderBy(F.col("team_name").asc_nulls_last())
     )
@@ -25,5 +29,5 @@ def distinct_players_approx(raw_players: DataFrame) -> DataFrame:
     """Per requested team: documents (exact) and an estimate of distinct player ids."""
     return raw_players.groupBy("team_id").agg(
         F.count(F.lit(1)).alias("documents"),
-        F.approx_count_distinct("player_id", RSD).alias("players_estimate"),
+        _distinct("player_id").alias("players_estimate"),
     )

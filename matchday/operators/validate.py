@@ -3,7 +3,7 @@
 A call is valid when its body is a JSON object with a ``response`` key whose
 value is an array or null (null means no documents). Fixtures and players calls
 are also rejected when an element lacks an integer ``fixture.id`` or
-``player.id``. Reasons, first that applies: ``null_body``, ``bad_json``,
+``player.id`` within the range of 32 bits, in which the stores keep ids. Reasons, first that applies: ``null_body``, ``bad_json``,
 ``no_response``, ``missing_id``.
 """
 
@@ -41,10 +41,13 @@ def check_calls(calls: DataFrame, feed: str) -> DataFrame:
 
     response = F.col("env.response")
     keys = F.json_object_keys(body)
+    strict = F.from_json(body, "map<string, string>", {"allowSingleQuotes": "false"})
     structural = (
         F.when(body.isNull(), F.lit("null_body"))
+        # as the only element of an array, a body with text after its object does not parse
+        .when(F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))), F.lit(0)) != 1, F.lit("bad_json"))
         .when(response.isNotNull(), F.lit(None).cast("string"))
-        .when(keys.isNull(), F.lit("bad_json"))
+        .when(keys.isNull() | strict.isNull(), F.lit("bad_json"))
         .when(~F.array_contains(keys, "response"), F.lit("no_response"))
         .when(F.col("env._corrupt_record").isNotNull(), F.lit("no_response"))
     )
@@ -57,7 +60,7 @@ def check_calls(calls: DataFrame, feed: str) -> DataFrame:
 
     reason = F.col("_structural")
     if feed in ENTITY_KEYS:
-        missing = F.exists(F.col("docs"), lambda d: d["id"].isNull())
+        missing = F.exists(F.col("docs"), lambda d: d["id"].try_cast("int").isNull())
         reason = F.coalesce(reason, F.when(missing, F.lit("missing_id")))
     checked = staged.select(
         *params,

@@ -25,7 +25,7 @@ RAW_PLAYERS = "team_id int, player_id int, poll_id bigint, seq int, fetched_at t
 # Envelope of every call. A body that is not one JSON object, or whose response
 # is neither an array nor null, lands in _corrupt_record.
 ENVELOPE = "response array<string>, _corrupt_record string"
-ENVELOPE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record"}
+ENVELOPE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}
 
 # Entity keys read while loading; JSON integers only, so a quoted id is NULL.
 FIXTURE_KEY = "fixture struct<id: bigint>"

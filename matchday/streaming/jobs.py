@@ -58,7 +58,8 @@ def store_stream(
     quarantine = quarantine_table(out_dir, feed)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load_feed(batch.sparkSession, batch, feed, store, quarantine, version=batch_id + 1)
+        # loads may be repeated, so a new version each time keeps what other jobs have stored meanwhile
+        load_feed(batch.sparkSession, batch, feed, store, quarantine, version=batch_id + 1 if after_batch else None)
         if after_batch is not None:
             after_batch(batch.sparkSession, batch_id + 1)
 
@@ -144,7 +145,8 @@ def live_refresh(
     Both landing tables share one layout, so they are read as one stream tagged
     by feed; each micro-batch loads its fixtures calls first, then its
     standings calls, then rewrites match_results, knockout_results and
-    group_standings from the new stores.
+    group_standings from the new stores. Each write is a new version, so the
+    daily job and this one may take turns on one ``out_dir``.
     """
     stores = {feed: raw_store(out_dir, feed) for feed in ("fixtures", "standings")}
     quarantines = {feed: quarantine_table(out_dir, feed) for feed in ("fixtures", "standings")}
@@ -159,16 +161,15 @@ def live_refresh(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
-        version = batch_id + 1
         batch = batch.persist()
         for feed in ("fixtures", "standings"):
             calls = batch.filter(F.col("feed") == feed).drop("feed")
-            load_feed(spark_, calls, feed, stores[feed], quarantines[feed], version=version)
+            load_feed(spark_, calls, feed, stores[feed], quarantines[feed])
         results = reports.match_results(staging.clean_fixtures(flatten.flatten_fixtures(stores["fixtures"].read(spark_))))
-        tables["match_results"].commit(results, version)
-        tables["knockout_results"].commit(reports.knockout_results(results), version)
+        tables["match_results"].commit(results)
+        tables["knockout_results"].commit(reports.knockout_results(results))
         standings = staging.clean_standings(flatten.flatten_standings(stores["standings"].read(spark_)))
-        tables["group_standings"].commit(reports.group_standings(standings), version)
+        tables["group_standings"].commit(reports.group_standings(standings))
         batch.unpersist()
 
     stream = with_feed(read_calls_stream(spark, fixtures_source, "fixtures", max_files_per_trigger), "fixtures").unionByName(
