@@ -24,7 +24,9 @@ SPACE = "▁"
 #: Characters outside the vocabulary get temporary ids from here on, and are then written as bytes.
 OTHER = 1 << 21
 #: Words whose pieces a task keeps for its next batches.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 250_000
+#: Words that are matched at once, which bounds the memory for edges.
+WORDS_AT_ONCE = 20_000
 NEVER = np.int64(1 << 40)
 
 
@@ -200,15 +202,14 @@ def encode(docs: DataFrame, model: Pieces) -> DataFrame:
         matcher = Matcher(model)
         known: dict[str, int] = {}
         for batch in batches:
-            for part in parts_of(batch, size=1 << 22):
+            for part in parts_of(batch, size=1 << 20):
                 if not known or len(known) > KEPT_WORDS:
                     known, ids, counts = {"\n": 0}, model.byte_ids[[10]].astype(np.int32), np.ones(1, np.int64)
                 texts = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in part.column("text").to_pylist()]
                 new = list({w for words in texts for w in words}.difference(known))
-                if new:
-                    known.update(zip(new, range(len(counts), len(counts) + len(new)), strict=True))
-                    more, sizes = encode_words(new, matcher)
-                    ids, counts = np.concatenate([ids, more]), np.concatenate([counts, sizes])
+                known.update(zip(new, range(len(counts), len(counts) + len(new)), strict=True))
+                found = [encode_words(new[i:i + WORDS_AT_ONCE], matcher) for i in range(0, len(new), WORDS_AT_ONCE)]
+                ids, counts = np.concatenate([ids, *[x for x, _ in found]]), np.concatenate([counts, *[n for _, n in found]])
                 word = np.fromiter((known[w] for words in texts for w in words), np.int64)
                 size = counts[word]
                 ends = np.cumsum(size)
