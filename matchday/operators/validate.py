@@ -41,13 +41,13 @@ def check_calls(calls: DataFrame, feed: str) -> DataFrame:
 
     response = F.col("env.response")
     keys = F.json_object_keys(body)
-    strict = F.from_json(body, "map<string, string>", {"allowSingleQuotes": "false"})
+    quoted = body.rlike(r'^\s*\{\s*["}]')  # key listing also accepts keys in single quotes
     structural = (
         F.when(body.isNull(), F.lit("null_body"))
         # as the only element of an array, a body with text after its object does not parse
         .when(F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))), F.lit(0)) != 1, F.lit("bad_json"))
         .when(response.isNotNull(), F.lit(None).cast("string"))
-        .when(keys.isNull() | strict.isNull(), F.lit("bad_json"))
+        .when(keys.isNull() | ~quoted, F.lit("bad_json"))
         .when(~F.array_contains(keys, "response"), F.lit("no_response"))
         .when(F.col("env._corrupt_record").isNotNull(), F.lit("no_response"))
     )
