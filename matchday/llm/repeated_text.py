@@ -68,7 +68,8 @@ def _suffix_table(docs: DataFrame) -> DataFrame:
     """``lead``, ``rest``, ``doc_id`` and ``run`` of every token.
 
     This table is the largest to be shuffled, so 96 bits hold both hashes: ``lead`` has 32 of the token's 48, and ``rest`` the
-    others above 48 of the covered bytes. Only runs at equal tokens are told apart by the latter.
+    others above 48 of the covered bytes. Only runs at equal tokens are told apart by the latter. ``run`` has its bytes in
+    reverse, so that those which differ from row to row lie side by side, and shuffled rows compress better.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,9 +79,10 @@ def _suffix_table(docs: DataFrame) -> DataFrame:
                 text = np.searchsorted(offsets, first, side="right") - 1
                 ids = part.column("doc_id").take(pa.array(text))
                 rest = token >> np.uint64(32) << np.uint64(48) | covered >> np.uint64(16)
-                yield pa.RecordBatch.from_arrays([pa.array(rest.view(np.int64)), pa.array((token & LEAD).view(np.int64)), ids, pa.array((first - offsets[text]) * RUN + count)], ["rest", "lead", "doc_id", "run"])
+                run = ((first - offsets[text]) * RUN + count).byteswap()
+                yield pa.RecordBatch.from_arrays([ids, pa.array(run), pa.array(rest.view(np.int64)), pa.array((token & LEAD).view(np.int64))], ["doc_id", "run", "rest", "lead"])
 
-    return docs.mapInArrow(find, "rest long, lead long, doc_id long, run long")
+    return docs.mapInArrow(find, "doc_id long, run long, rest long, lead long")
 
 
 def _by_group(batches: Iterator[pa.RecordBatch], key: str, rows: int = 1 << 18) -> Iterator[pa.Table]:
@@ -117,8 +119,8 @@ def _neighbours(suffix_table: DataFrame) -> DataFrame:
             repeated = doc > doc[starts][kind]
             kinds = np.add.reduceat(new.astype(np.int64), np.flatnonzero(new_token))[np.cumsum(new_token) - 1]
             wanted = repeated | (~repeated & (kinds > 1) & (new | (doc == doc[starts][kind])))
-            out = table.select(["doc_id", "run"]).append_column("token", pa.array(token)).append_column("repeated", pa.array(repeated))
-            yield from out.filter(pa.array(wanted)).to_batches()
+            run = table.column("run").to_numpy()[wanted].byteswap()
+            yield pa.RecordBatch.from_pydict({"doc_id": doc[wanted], "run": run, "token": token[wanted], "repeated": repeated[wanted]})
 
     dealt = suffix_table.repartitionByRange("lead").sortWithinPartitions("lead", "rest", "doc_id")
     return dealt.mapInArrow(compare, "doc_id long, run long, token long, repeated boolean")
