@@ -12,6 +12,9 @@ from matchday.operators.unwrap import documents
 
 ORDER = ("poll_id", "seq")
 
+# Status codes of a match being played.
+LIVE_STATUSES = ("1H", "HT", "2H", "ET", "P")
+
 # The part of a fixture document the change log compares, read as text like the flat fixtures.
 FIXTURE_STATE = "fixture struct<status: struct<short: string>>, goals struct<home: string, away: string>"
 
@@ -94,6 +97,28 @@ def fixture_state_changes(checked_fixtures: DataFrame) -> DataFrame:
     )
 
 
+def fixture_status_durations(changes: DataFrame) -> DataFrame:
+    """Time each fixture spent in each live status, from its change log.
+
+    A change lasts until the fixture's next one; the last has no end and adds
+    nothing. ``seconds`` is NULL where no change to that status has an end. A
+    status entered again is added to the same row. The log holds a fixture's
+    few changes, not its polls, so one window per fixture stays small.
+    """
+    along = Window.partitionBy("fixture_id").orderBy(*ORDER)
+    end = F.lead("fetched_at").over(along)
+    lasting = changes.select(
+        "fixture_id", "status", "fetched_at", F.struct(*ORDER).alias("at"),
+        (end - F.col("fetched_at")).cast("interval second").cast("decimal(18,6)").alias("lasted"),
+        F.lead("poll_id").over(along).isNull().alias("is_last"),
+    )
+    return lasting.filter(F.col("status").isin(*LIVE_STATUSES)).groupBy("fixture_id", "status").agg(
+        F.min_by("fetched_at", "at").alias("first_seen_at"),
+        F.sum("lasted").cast("double").alias("seconds"),
+        F.max("is_last").alias("is_current"),
+    )
+
+
 def team_rank_history(checked_standings: DataFrame) -> DataFrame:
     """Every team entry of every valid standings document, with the poll it came from.
 

@@ -16,7 +16,7 @@ from matchday.operators import approx, audit, boards, flatten, history, quality,
 from matchday.operators.unwrap import first_documents
 from matchday.operators.unwrap import response_unwrap as _unwrap
 from matchday.operators.validate import call_stats, check_calls, rejected_calls
-from matchday.sources.landing import read_calls, read_tracked_teams
+from matchday.sources.landing import read_calls, read_live_calls, read_tracked_teams
 
 
 def checked(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
@@ -253,6 +253,11 @@ def fixture_state_changes(spark, tables_dir):
     return history.fixture_state_changes(checked(spark, tables_dir, "fixtures"))
 
 
+def fixture_status_durations(spark, tables_dir):
+    live = check_calls(read_live_calls(spark, tables_dir), "fixtures")
+    return history.fixture_status_durations(history.fixture_state_changes(live))
+
+
 def team_rank_history(spark, tables_dir):
     return history.team_rank_history(checked(spark, tables_dir, "standings"))
 

@@ -1,7 +1,7 @@
 """Landing tables: one row per API call, read with declared schemas.
 
 A folder of landing tables holds ``fixture_calls``, ``standing_calls``,
-``squad_calls``, ``player_calls`` and the reference tables ``tracked_teams`` and
+``squad_calls``, ``player_calls``, ``live_calls`` and the reference tables ``tracked_teams`` and
 ``competitions``, each as Parquet.
 """
 
@@ -23,6 +23,11 @@ def read_calls(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     return spark.read.schema(schemas.LANDING[feed]).parquet(table_path(tables_dir, FEED_TABLES[feed]))
 
 
+def read_live_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixture calls of the five-minute poller, each with one match day of a competition."""
+    return spark.read.schema(schemas.LANDING["fixtures"]).parquet(table_path(tables_dir, "live_calls"))
+
+
 def read_all_calls(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {feed: read_calls(spark, tables_dir, feed) for feed in FEED_TABLES}
 

@@ -1,5 +1,6 @@
 from datetime import date
 
+from matchday.operators import history
 from matchday.plans import batch, runs, scoped
 
 from .cases import at
@@ -45,6 +46,28 @@ def test_fixture_state_changes_over_polls_and_hours(spark, landing):
     assert got == [(1, "NS", None, None), (3, "1H", "0", "NS"), (5, "1H", "1", "1H"), (7, "FT", "1", "1H")]
 
 
+def test_time_in_each_live_status(spark):
+    log = [
+        (7, 1, 0, at(0), "NS"),
+        (7, 2, 0, at(10), "1H"),
+        (7, 3, 0, at(15), "1H"),  # a goal
+        (7, 4, 0, at(55), "HT"),
+        (7, 5, 0, at(60), "1H"),  # shown by a stale answer
+        (7, 6, 0, at(62), "HT"),
+        (8, 2, 1, at(10), "2H"),
+        (9, 2, 2, at(10), "P"),
+        (9, 6, 0, at(11), "PEN"),
+    ]
+    changes = spark.createDataFrame(log, "fixture_id int, poll_id long, seq int, fetched_at timestamp_ntz, status string")
+    got = sorted(tuple(r) for r in history.fixture_status_durations(changes).collect())
+    assert got == [
+        (7, "1H", at(10), 47 * 60.0, False),
+        (7, "HT", at(55), 5 * 60.0, True),
+        (8, "2H", at(10), None, True),
+        (9, "P", at(10), 60.0, False),
+    ]
+
+
 def test_team_rank_history_keeps_every_poll(spark, landing):
     def doc(rank):
         entry = {"rank": rank, "team": {"id": 5, "name": "A"}, "group": "G", "points": 3}
