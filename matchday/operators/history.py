@@ -18,6 +18,9 @@ LIVE_STATUSES = ("1H", "HT", "2H", "ET", "P")
 # The part of a fixture document the change log compares, read as text like the flat fixtures.
 FIXTURE_STATE = "fixture struct<status: struct<short: string>>, goals struct<home: string, away: string>"
 
+# The part of a player document that goal totals come from; counts may be quoted.
+PLAYER_GOALS = "statistics array<struct<league: struct<id: int, season: int>, goals: struct<total: string>>>"
+
 
 def _same(a: Column, b: Column, fields: Sequence[str]) -> Column:
     cond = F.lit(True)
@@ -119,6 +122,37 @@ def fixture_status_durations(changes: DataFrame) -> DataFrame:
     )
 
 
+def player_goal_deltas(player_docs: DataFrame) -> DataFrame:
+    """Goals added between successive polls, per requested team, player, competition and season.
+
+    A document's total is the sum of its whole-number goal counts for that
+    competition; without any it says nothing. Totals start at 0, and a
+    correction gives a negative number, so summing up to any poll gives the
+    total last stated. Repeated deliveries are dropped on flat rows.
+    """
+    series = ("team_id", "player_id", "league_id", "season")
+    entries = player_docs.select(
+        "team_id", "player_id", *ORDER, "fetched_at",
+        F.posexplode(F.from_json("data", PLAYER_GOALS)["statistics"]).alias("ei", "e"),
+    ).select(
+        "team_id", "player_id", *ORDER, "fetched_at", "ei",
+        F.col("e.league.id").alias("league_id"),
+        F.col("e.league.season").alias("season"),
+        F.col("e.goals.total").try_cast("bigint").alias("goals"),
+    ).dropDuplicates([*ORDER, "ei"])
+    totals = entries.filter(F.col("goals").isNotNull()).groupBy(*series, *ORDER, "fetched_at").agg(
+        F.sum("goals").alias("goals_total")
+    )
+    changed = changes_by_key(
+        totals.withColumn("series", F.struct(*series)),
+        key="series",
+        values=["goals_total"],
+        bucket=F.date_trunc("day", F.col("fetched_at")),
+    )
+    added = F.col("goals_total") - F.coalesce("_prev.goals_total", F.lit(0))
+    return changed.select(*series, *ORDER, "fetched_at", "goals_total", added.alias("goals_added")).filter("goals_added != 0")
+
+
 def team_rank_history(checked_standings: DataFrame) -> DataFrame:
     """Every team entry of every valid standings document, with the poll it came from.
 

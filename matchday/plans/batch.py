@@ -258,6 +258,10 @@ def fixture_status_durations(spark, tables_dir):
     return history.fixture_status_durations(history.fixture_state_changes(live))
 
 
+def player_goal_deltas(spark, tables_dir):
+    return history.player_goal_deltas(raw.player_rows(checked(spark, tables_dir, "players")))
+
+
 def team_rank_history(spark, tables_dir):
     return history.team_rank_history(checked(spark, tables_dir, "standings"))
 

@@ -68,6 +68,18 @@ def test_time_in_each_live_status(spark):
     ]
 
 
+def test_goals_added_between_polls(spark, landing):
+    def doc(*entries):
+        stats = [{"league": {"id": league, "season": 2030}, "goals": {"total": total}} for league, total in entries]
+        return body({"player": {"id": 9}, "statistics": stats})
+
+    polls = [doc((1, 0), (2, 1)), doc((2, 1), (1, "2")), doc((1, None), (2, "x")), doc((1, 1), (None, 4)), doc((1, 3), (1, 1), ("2", 5))]
+    calls = [(i, 5, 2030, 1, at(i * 1000), b) for i, b in enumerate(polls, 1)]
+    landing.write("players", [*calls, calls[1], calls[4]])  # two repeated deliveries
+    got = sorted((r.poll_id, r.league_id or 0, r.goals_total, r.goals_added) for r in batch.player_goal_deltas(spark, landing.root).collect())
+    assert got == [(1, 2, 1, 1), (2, 1, 2, 2), (4, 0, 4, 4), (4, 1, 1, -1), (5, 0, 5, 1), (5, 1, 4, 3)]
+
+
 def test_team_rank_history_keeps_every_poll(spark, landing):
     def doc(rank):
         entry = {"rank": rank, "team": {"id": 5, "name": "A"}, "group": "G", "points": 3}
