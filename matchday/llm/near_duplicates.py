@@ -6,11 +6,11 @@ hashes propose pairs, the sketches estimate their similarity, and exact Jaccard
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchday.llm.components import connected_components
@@ -22,10 +22,18 @@ K = 80
 LEAST_SHARE = 0.55
 #: Similarity in hundredths from which documents are linked.
 SIMILARITY = 75
+#: Hashes per document that its digest covers, and the bits of the digest. A hash sets the bit that its lowest bits name.
+DIGEST_K = 300
+DIGEST_BITS = 1024
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``whole`` (a hash of the full set) and ``sketch``, sorted."""
+    """``doc_id``, ``n_shingles``, ``whole`` (a hash of the full set), ``sketch``, sorted, and ``digest``."""
+    def digest(values: np.ndarray) -> np.ndarray:
+        bits = np.zeros(DIGEST_BITS, np.uint8)
+        bits[values[:DIGEST_K] % np.uint64(DIGEST_BITS)] = 1
+        return np.packbits(bits).view(np.int64)
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch):
@@ -34,15 +42,18 @@ def sketches(docs: DataFrame) -> DataFrame:
                 kept = [s[:K].view(np.int64) for s in sets]
                 offsets = np.cumsum([0, *map(len, kept)], dtype=np.int32)
                 values = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(kept) if kept else np.zeros(0, np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(whole, pa.int64()), values], ["doc_id", "n_shingles", "whole", "sketch"])
+                digests = pa.array([digest(s) for s in sets], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(whole, pa.int64()), values, digests], ["doc_id", "n_shingles", "whole", "sketch", "digest"])
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, whole long, sketch array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, whole long, sketch array<long>, digest array<long>")
 
 
 #: Counts of retained hashes are kept per bucket, so their table has a fixed size.
 BUCKETS = 1 << 16
-#: Documents of an inverted list that all others of the list are compared with; shorter lists give all pairs.
+#: Documents of an inverted list that all others of the list are compared with first; shorter lists give all pairs.
 LEADERS = 3
+#: Documents of an inverted list that one task compares with the others; longer lists are dealt over several tasks.
+BLOCK = 2_000
 
 
 def _frequencies(sketched: DataFrame) -> np.ndarray:
@@ -58,7 +69,7 @@ def _postings(sketched: DataFrame, counts: np.ndarray) -> DataFrame:
 
     Linked documents share so many hashes that they also share one of these few. A document of common hashes has
     a low rank, so the original of a group of copies comes before its variants. Lists of very common hashes are
-    dealt over several parts.
+    dealt over several parts, numbered from 1; other lists are part 0.
     """
     usual = max(1.0, counts.mean())
 
@@ -71,7 +82,8 @@ def _postings(sketched: DataFrame, counts: np.ndarray) -> DataFrame:
                 often = counts[values % BUCKETS]
                 shared = min(-(-len(values) * SIMILARITY // 100), int(np.ceil(LEAST_SHARE * K)))
                 kept = np.lexsort((values, often))[:len(values) - shared + 1]
-                parts = doc % (1 + (often[kept] // (64 * usual)).astype(np.int64))
+                dealt = 1 + (often[kept] // (64 * usual)).astype(np.int64)
+                parts = np.where(dealt > 1, 1 + doc % dealt, 0)
                 rank = -int(1000 * np.log(often).mean())
                 yield pa.RecordBatch.from_pydict({"value": values[kept], "part": parts.astype(np.int32), "rank": np.full(len(kept), rank, np.int32), "id": np.full(len(kept), doc)})
 
@@ -88,8 +100,14 @@ def _postings(sketched: DataFrame, counts: np.ndarray) -> DataFrame:
     return sketched.select("doc_id", "sketch").mapInArrow(joined, "value long, part int, rank int, id long")
 
 
-def _pairs_with_leaders(postings: DataFrame, *keys: str) -> DataFrame:
-    """``a`` and ``b`` for each document of a list and each of the list's first documents by rank."""
+def _pairs_with_leaders(postings: DataFrame) -> DataFrame:
+    """``a`` and ``b`` for each document of a list and each of the list's first documents by rank.
+
+    Rows with a ``value`` name, as ``a``, the documents of that list which are yet to be compared with each other:
+    all but its first ones, and all documents of a list in several parts.
+    """
+    keys = ("value", "part")
+
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = {name: np.zeros(0, np.int64) for name in (*keys, "id", "place")}
         for batch in batches:
@@ -106,12 +124,47 @@ def _pairs_with_leaders(postings: DataFrame, *keys: str) -> DataFrame:
                 at = np.flatnonzero(fresh & (place > leader))
                 found.append(np.stack([both["id"][start[at] + leader], both["id"][at]]))
             a, b = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
-            yield pa.RecordBatch.from_pydict({"a": a, "b": b})
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.nulls(len(a), pa.int64())], ["a", "b", "value"])
+            rest = np.flatnonzero(fresh & ((place >= LEADERS) | (both["part"] > 0)))
+            yield pa.RecordBatch.from_arrays([pa.array(both["id"][rest]), pa.nulls(len(rest), pa.int64()), pa.array(both["value"][rest])], ["a", "b", "value"])
             tail = start[-1] if len(start) else 0  # the last list may go on: its leaders and one more place stay
             before = {name: both[name][tail:tail + LEADERS + 1] for name in now}
 
     dealt = postings.repartition(*keys).sortWithinPartitions(*keys, "rank", "id")
-    return dealt.mapInArrow(pair, "a long, b long").where("a != b").distinct()
+    return dealt.mapInArrow(pair, "a long, b long, value long")
+
+
+def _digests_allow(l: Callable[[str], Column], r: Callable[[str], Column]) -> Column:
+    """Whether two documents can be linked, by their sizes and the bits in which their digests differ.
+
+    Linked sets share at least 3/7 of their summed sizes. Each differing bit stands for a hash that only one side
+    has, so nothing is lost where the digests cover whole sets; for larger sets four standard deviations are allowed.
+    """
+    least, most = F.least(l("n_shingles"), r("n_shingles")), F.greatest(l("n_shingles"), r("n_shingles"))
+    covered = F.least(F.lit(1.0), DIGEST_K / most)
+    shared = covered * (least + most) * SIMILARITY / (100 + SIMILARITY) - F.when(most > DIGEST_K, 4 * (DIGEST_K * 0.1875) ** 0.5).otherwise(0)
+    apart = sum(F.bit_count(F.get(l("digest"), F.lit(i)).bitwiseXOR(F.get(r("digest"), F.lit(i)))) for i in range(DIGEST_BITS // 64))
+    return (least * 100 >= most * SIMILARITY) & (apart <= F.least(least, F.lit(DIGEST_K)) + F.least(most, F.lit(DIGEST_K)) - 2 * shared + 1e-6)
+
+
+def _pairs_across_groups(rest: DataFrame, sketched: DataFrame, groups: DataFrame) -> DataFrame:
+    """``a`` and ``b`` of one list (``value``, ``id``) that are in different groups so far and have similar digests.
+
+    Documents in the largest group of their list are only compared with those outside it, so a list of copies
+    that are linked already costs nothing. Long lists are dealt over tasks by blocks of documents.
+    """
+    rows = rest.join(groups, "id", "left").select("value", "id", F.coalesce("component", "id").alias("component"))
+    sizes = rows.groupBy("value", "component").count().groupBy("value")
+    lists = sizes.agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.sum("count").alias("size"), F.count("*").alias("groups"))
+    mixed_lists = lists.where("groups > 1").select("value", "main", F.ceil(F.col("size") / BLOCK).alias("blocks"))
+    rows = rows.join(mixed_lists, "value").join(sketched.select(F.col("doc_id").alias("id"), "n_shingles", "digest"), "id")
+    left = rows.where("component != main").withColumn("block", F.pmod("id", "blocks")).alias("l")
+    right = rows.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).alias("r")
+    l, r = (lambda name: F.col(f"l.{name}")), (lambda name: F.col(f"r.{name}"))
+    once = (r("component") == r("main")) | (l("id") < r("id"))
+    same = (l("value") == r("value")) & (l("block") == r("block"))
+    found = left.join(right, same & (l("component") != r("component")) & once & _digests_allow(l, r))
+    return found.select(F.least(l("id"), r("id")).alias("a"), F.greatest(l("id"), r("id")).alias("b")).distinct()
 
 
 def _similar_sketches(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
@@ -158,6 +211,12 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs whose documents are similar enough, by their sketches first and then by their full sets."""
+    similar = _similar_sketches(pairs, nodes).checkpoint()
+    return similar.where("sure").select("a", "b").unionByName(_confirmed(similar.where("not sure"), docs))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row with a ``doc_id`` and ``text``.
 
@@ -169,11 +228,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     every = sketches(docs).checkpoint()
     classes = every.where("n_shingles > 0").groupBy("whole", "n_shingles").agg(F.min("doc_id").alias("first"))
     nodes = every.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").checkpoint()
-    postings = _postings(nodes, _frequencies(nodes))
-    pairs = _pairs_with_leaders(postings, "value", "part")
-    similar = _similar_sketches(pairs, nodes).checkpoint()
-    links = similar.where("sure").select("a", "b").unionByName(_confirmed(similar.where("not sure"), docs))
-    grouped = classes.join(connected_components(links).select(F.col("id").alias("first"), "component"), "first", "left")
+    compared = _pairs_with_leaders(_postings(nodes, _frequencies(nodes))).checkpoint()
+    groups = connected_components(_links(compared.where("value is null and a != b").select("a", "b").distinct(), nodes, docs))
+    rest = compared.where("value is not null").select("value", F.col("a").alias("id"))
+    further = _links(_pairs_across_groups(rest, nodes, groups), nodes, docs)
+    groups = connected_components(further.unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))
+    grouped = classes.join(groups.select(F.col("id").alias("first"), "component"), "first", "left")
     named = grouped.select("whole", "n_shingles", F.coalesce("component", "first").alias("component_id"))
     out = every.select("doc_id", "whole", "n_shingles").join(named, ["whole", "n_shingles"], "left")
     component = F.coalesce("component_id", "doc_id")

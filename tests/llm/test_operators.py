@@ -52,16 +52,18 @@ def test_near_duplicates_match_all_pairs(spark):
             for at in rng.integers(0, size, edits):
                 words[at] = f"new{rng.integers(1 << 30)}"
             texts.append(" ".join(words).upper() if edits == 1 else "  ".join(words))
+    # Two frequent passages: texts with both are compared first, but those with one are linked with each other only.
+    p, q = (" ".join(f"{name}{i}" for i in range(size)) for name, size in (("p", 32), ("q", 16)))
+    texts += [f"{passage} end{i}" for i, passage in enumerate([f"{p} {q}"] * 6 + [p] * 6 + [q] * 20)]
     sets = []
     for text in texts:
         words = [w for w in re.split("[\x20\x09-\x0d]+", (text or "").lower()) if w]
         sets.append({tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
     component = list(range(len(sets)))
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if a and b and 100 * len(a & b) >= 75 * len(a | b)]
     for _ in sets:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= 75 * len(a | b):
-                    component[i] = component[j] = min(component[i], component[j])
+        for i, j in links:
+            component[i] = component[j] = min(component[i], component[j])
     found = {r.doc_id: r for r in near_duplicates.near_duplicate_groups(documents(spark, texts)).collect()}
     assert [found[i].component_id for i in range(len(texts))] == component
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
