@@ -23,8 +23,8 @@ LEAST_SHARE = 0.55
 #: Similarity in hundredths from which documents are linked.
 SIMILARITY = 75
 #: Hashes per document that its digest covers, and the bits of the digest. A hash sets the bit that its lowest bits name.
-DIGEST_K = 300
-DIGEST_BITS = 1024
+DIGEST_K = 1_000
+DIGEST_BITS = 2048
 
 
 def sketches(docs: DataFrame) -> DataFrame:
