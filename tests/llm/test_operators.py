@@ -98,6 +98,18 @@ def test_benchmark_items_are_found_in_spite_of_replaced_words(spark):
     assert sorted(r.doc_id for r in decontamination.without_benchmark(documents(spark, texts), benchmark).collect()) == [2, 3, 4, 5]
 
 
+def test_benchmark_items_are_found_by_any_window_and_by_long_quotes(spark, monkeypatch):
+    every = lambda size, n: " ".join(f"new{i}" if i % n == 0 else w for i, w in enumerate(WORDS[:size]))
+    quote = lambda size: " ".join(["before"] * 9 + WORDS[20:20 + size] + ["after"] * 50)
+    benchmark = spark.createDataFrame([(i, " ".join(WORDS[:size])) for i, size in enumerate((45, 120, 59))], "item_id long, text string")
+    texts = [every(45, 6), every(120, 5), quote(29), quote(13), quote(12)]
+    for most in (decontamination.MAX_BROADCAST_SEEDS, 0):
+        monkeypatch.setattr(decontamination, "MAX_BROADCAST_SEEDS", most)
+        found = {(r.doc_id, r.item_id): r.n_equal for r in decontamination.benchmark_overlaps(documents(spark, texts), benchmark).collect()}
+        assert found[0, 0] == 37 and found[1, 1] == 96 and found[2, 2] == 29 and found[3, 2] == 13
+        assert not [key for key in found if key[0] == 4]
+
+
 def test_top_k_matches_a_full_search(spark):
     rng = np.random.default_rng(2)
     vectors = {i: rng.integers(-50, 50, 6) for i in range(0, 3000, 3)}
