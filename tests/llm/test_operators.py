@@ -2,6 +2,7 @@
 
 import os
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -188,6 +189,19 @@ def test_license_notices_tell_versions_apart(spark):
     assert {(r.doc_id, r.sentence, r.license) for r in found} == {(0, 1, "GPL-2.0"), (1, 0, "MIT")}
 
 
+def test_license_headers_and_permission_texts_are_found_over_lines(spark):
+    wrapped = lambda text, width: "\n".join(f" * {line}" for line in textwrap.wrap(text, width))
+    texts, expected = [], []
+    for name, _, wording in license_scan.TEXTS:
+        for width in (40, 70, 10_000):
+            texts.append(f"First line.\n/*\n{wrapped(f'Copyright 2020 A. Author. {wording}', width)}\n */\nint main() {{}}")
+            expected.append(name)
+    texts += ["Licensed under the Apache\nLicense, Version 2.0.", "// SPDX-License-Identifier: GPL-3.0-or-later", "Available under CC BY 4.0.", "He asked for permission to use the source"]
+    expected += ["Apache-2.0", "GPL-3.0", "CC-BY-4.0"]
+    found = license_scan.find_notices(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(expected))
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     assert near_duplicates.near_duplicate_groups(docs).count() == 0
