@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 
 #: Elements that begin a block of their own.
 BLOCKS = set("address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
-#: Elements whose text is never shown as such, or is part of a form.
-SILENT = "script|style|head|title|noscript|template|textarea|select|button|iframe|svg|form"
+#: Elements that seldom hold main text. They are judged like blocks, as a form may stand around a whole page or never end.
+DOUBTFUL = set("button form iframe noscript select svg template".split())
+BLOCKS |= DOUBTFUL
+#: Elements of plain characters, which end only at their own end tag and are never main text.
+SILENT = "script|style|title|textarea"
 #: An element that such a tag closes, if it is open.
-CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
+CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}} | {tag: set() for tag in DOUBTFUL - {"form"}}
 #: Words in tags, classes and ids that speak for the main text or against it.
 CONTENT_WORDS = set("article main content post entry story body text".split())
-OTHER_WORDS = set("ad ads advert advertisement aside banner comment comments cookie disqus footer form header login menu modal nav navbar navigation newsletter notice popup promo recommended related share sidebar social sponsored subscribe toolbar widget".split())
+OTHER_WORDS = set("ad ads advert advertisement aside banner comment comments cookie disqus footer form header login menu modal nav navbar navigation newsletter notice popup promo recommended related share sidebar social sponsored subscribe toolbar widget".split()) | DOUBTFUL
 
 TOKEN = re.compile(rf"""<!--.*?(?:-->|$)|<({SILENT})\b(?:"[^"]*"|'[^']*'|[^'">])*>.*?(?:</\1\s*>|$)|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|$)|<[!?/][^>]*(?:>|$)|[^<]+|<""", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -82,13 +85,15 @@ class Page:
     def features(self) -> np.ndarray:
         size = len(self.parent)
         chars, link, tags, stops = [len(t) for t in self.text], self.link[:], self.tags[:], [sum(map(t.count, ".,;")) for t in self.text]
-        depth, good, bad, place, children = [0] * size, [0] * size, [0] * size, [0] * size, [0] * size
+        depth, good, bad, doubt, place, children = [0] * size, [0] * size, [0] * size, [0] * size, [0] * size, [0] * size
         for i in range(1, size):
             up = self.parent[i]
             depth[i], place[i] = depth[up] + 1, children[up]
             children[up] += 1
-            good[i] = good[up] + bool(self.words[i] & CONTENT_WORDS - {"body"})
-            bad[i] = bad[up] + bool(self.words[i] & OTHER_WORDS)
+            content = bool(self.words[i] & CONTENT_WORDS - {"body"})
+            good[i] = good[up] + content
+            bad[i] = bad[up] + bool(self.words[i] & OTHER_WORDS - DOUBTFUL)
+            doubt[i] = 0 if content else doubt[up] or int(bool(self.words[i] & DOUBTFUL))  # a form around an article says nothing against it
         for i in range(size - 1, 0, -1):
             up = self.parent[i]
             for total in (chars, link, tags, stops):
@@ -96,7 +101,7 @@ class Page:
         below = [0] * size  # words for and against that occur further down
         for i in range(size - 1, 0, -1):
             below[self.parent[i]] |= below[i] | bool(self.words[i] & CONTENT_WORDS - {"body"})
-        rows = [(depth[i], np.log1p(chars[i]), link[i] / (chars[i] + 1), tags[i] / (chars[i] + 1), stops[i] / (chars[i] + 1), good[i], bad[i], below[i], place[i], children[self.parent[i]], chars[i] / (chars[self.parent[i]] + 1), bool(self.text[i])) for i in range(size)]
+        rows = [(depth[i], np.log1p(chars[i]), link[i] / (chars[i] + 1), tags[i] / (chars[i] + 1), stops[i] / (chars[i] + 1), good[i], bad[i] + doubt[i], below[i], place[i], children[self.parent[i]], chars[i] / (chars[self.parent[i]] + 1), bool(self.text[i])) for i in range(size)]
         return np.array(rows, float)
 
     def marked(self) -> np.ndarray | None:
