@@ -22,8 +22,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    return docs.join(near_duplicate_groups(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    Every row is a document of its own: rows without an id, or with the same one, are dropped only where their text
+    repeats another. A document with an id is kept before one without.
+    """
+    rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()  # numbers must not change between reads
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
