@@ -28,10 +28,10 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page by its address. The word counts come from all page titles."""
+    """Allow or block every page by its address. The word counts come from the whole text of all pages."""
     pages = table(spark, folder, "pages")
-    titles = pages.select(F.regexp_extract("html", "(?is)<title[^>]*>(.*?)</title", 1).alias("title"))
-    judged = url_filter.filter_urls(pages.select("page_id", "url"), url_filter.word_counts(titles, "title"), URL_RULES)
+    counts = url_filter.word_counts(url_filter.page_texts(pages), "text").checkpoint()  # pages are parsed once
+    judged = url_filter.filter_urls(pages.select("page_id", "url"), counts, URL_RULES)
     return judged.drop("url")
 
 

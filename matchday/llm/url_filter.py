@@ -12,10 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchday.llm.html_extraction import Page
+
 #: Longest word that segmentation considers.
 MAX_WORD = 24
 #: Tokens are hashed into this many buckets, so the classifier has a fixed size.
@@ -47,6 +50,17 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Co
     return rule, verdict
 
 
+def page_texts(pages: DataFrame) -> DataFrame:
+    """The whole visible text of every page, and its title: ``text``."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [" ".join(Page(source or "").text) for source in batch.column("html").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+
+    titles = pages.select(F.regexp_extract("html", "(?is)<title[^>]*>(.*?)</title", 1).alias("text"))
+    return pages.select("html").mapInArrow(read, "text string").unionByName(titles)
+
+
 def word_counts(texts: DataFrame, column: str) -> DataFrame:
     """How often each lower-case word of letters occurs in a text column: ``word``, ``n``."""
     words = F.explode(F.split(F.lower(F.col(column)), r"[^\p{L}]+")).alias("word")
