@@ -193,8 +193,8 @@ def _spelled_out(ids: np.ndarray, word: np.ndarray, words: int, model: Pieces) -
 WORD = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 
 
-def encode(docs: DataFrame, model: Pieces) -> DataFrame:
-    """``doc_id`` and ``pieces``, an array of piece ids, for every row.
+def encode(docs: DataFrame, model: Pieces, keep_text: bool = False) -> DataFrame:
+    """``doc_id`` and ``pieces``, an array of piece ids, for every row; on request also its text, as ``original``.
 
     Whole texts are encoded. Null and empty texts have an empty array. Each task remembers the words it has met.
     """
@@ -216,21 +216,25 @@ def encode(docs: DataFrame, model: Pieces) -> DataFrame:
                 first = (np.cumsum(counts) - counts)[word]
                 found = ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + size, size)]
                 offsets = np.concatenate([[0], ends])[np.cumsum([0, *map(len, texts)])].astype(np.int32)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(found))], ["doc_id", "pieces"])
+                pieces = pa.ListArray.from_arrays(pa.array(offsets), pa.array(found))
+                yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "pieces": pieces} | ({"original": part.column("text")} if keep_text else {}))
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, pieces array<int>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, pieces array<int>" + ", original string" * keep_text)
 
 
-def decode(docs: DataFrame, model: Pieces) -> DataFrame:
-    """``doc_id`` and ``text`` of every row with ``pieces``, without the space that encoding puts in front.
+def decode(docs: DataFrame, model: Pieces, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the columns in ``keep`` and ``text`` of every row with ``pieces``, without the space that encoding puts in front.
 
     The text equals the encoded one, but for null texts, which come back empty, and for the mark that the model
     writes for a space, which comes back as a space. Null arrays count as empty.
     """
+    own = ("doc_id", *keep)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelled = np.array(model.spelled, object)
         for batch in batches:
             texts = [b"".join(spelled[x.values.to_numpy()])[1:].decode("utf-8", "replace") if x.is_valid else "" for x in batch.column("pieces")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, own), pa.array(texts, pa.string())], [*own, "text"])
 
-    return docs.select("doc_id", "pieces").mapInArrow(run, "doc_id long, text string")
+    schema = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in own)
+    return docs.select(*dict.fromkeys([*own, "pieces"])).mapInArrow(run, f"{schema}, text string")

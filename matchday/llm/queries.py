@@ -9,7 +9,7 @@ from matchday.llm import decontamination, secret_scan, url_filter, vector_search
 from matchday.llm.html_extraction import extract_main_text, fit_trees
 from matchday.llm.license_scan import find_notices
 from matchday.llm.near_duplicates import near_duplicate_groups
-from matchday.llm.piece_encoding import default_model, encode, load_pieces
+from matchday.llm.piece_encoding import decode, default_model, encode, load_pieces
 from matchday.llm.repeated_text import without_repeats
 from matchday.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -77,8 +77,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_ids(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
-    """The piece ids of every document. The model file is by default the one in the folder TOKENIZER_DIR."""
-    return encode(table(spark, folder, "documents"), load_pieces(model or default_model())).withColumn("n_pieces", F.size("pieces"))
+    """The piece ids of every document, a digest of the text they decode to, and whether it is the document's. The model file is by default the one in the folder TOKENIZER_DIR."""
+    pieces = load_pieces(model or default_model())
+    decoded = decode(encode(table(spark, folder, "documents"), pieces, keep_text=True), pieces, keep=("pieces", "original"))
+    same = F.col("text") == F.coalesce("original", F.lit(""))
+    return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.sha2("text", 256).alias("decoded_sha256"), same.alias("decodes_to_text"))
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Small tables made up for the tests, odd rows included; results are compared with plain versions."""
 
+import hashlib
 import os
 import re
 import textwrap
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matchday.llm import decontamination, html_extraction, license_scan, near_duplicates, piece_encoding, repeated_text
+from matchday.llm import decontamination, html_extraction, license_scan, near_duplicates, piece_encoding, queries, repeated_text
 from matchday.llm import secret_scan, toxicity, url_filter, vector_search
 from matchday.llm.components import connected_components
 
@@ -161,6 +162,15 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     assert {r.doc_id: r.text for r in piece_encoding.decode(encoded, model).collect()} == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_piece_query_decodes_every_document(spark, tmp_path):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    documents(spark, ODD[:-1]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.piece_ids(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.decoded_sha256 for r in rows} == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(ODD[:-1])}
+    assert all(r.decodes_to_text for r in rows)
+
+
 def test_urls_follow_the_longest_rule_and_else_the_model(spark):
     urls = ["http://A.example.com/en/1", "https://www.example.com/en/2?x", "http://other.com", "x", None, "http://cheappills.org/buy", "http://nicebooks.org/read"]
     taught = [f"http://cheappills{i}.net/es/{i}" for i in range(30)] + [f"http://nicebooks{i}.com/{i}" for i in range(30)]
