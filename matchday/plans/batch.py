@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.config import FEEDS, KNOCKOUT_CUTOFF, LEADERBOARD_SIZE
-from matchday.operators import approx, audit, boards, flatten, history, quality, raw, reports, staging
+from matchday.operators import approx, audit, boards, flatten, history, matches, quality, ratings, raw, reports, staging, teams
 from matchday.operators.unwrap import first_documents
 from matchday.operators.unwrap import response_unwrap as _unwrap
 from matchday.operators.validate import call_stats, check_calls, rejected_calls
-from matchday.sources.landing import read_calls, read_live_calls, read_tracked_teams
+from matchday.sources.landing import read_calls, read_competitions, read_live_calls, read_tracked_teams
 
 
 def checked(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
@@ -274,7 +274,41 @@ def distinct_players_approx(spark, tables_dir):
     return approx.distinct_players_approx(raw_players(spark, tables_dir))
 
 
+# ---- teams, players and competitions by id ----------------------------------------------
 
+def all_matches(spark, tables_dir):
+    return matches.matches(raw_fixtures(spark, tables_dir))
+
+
+def knockout_bracket(spark, tables_dir):
+    return matches.knockout_bracket(all_matches(spark, tables_dir), read_competitions(spark, tables_dir))
+
+
+def standings_from_matches(spark, tables_dir):
+    return matches.standings_from_matches(all_matches(spark, tables_dir), raw_standings(spark, tables_dir))
+
+
+def team_ratings(spark, tables_dir):
+    """Ratings of all teams on one scale, by results and the strength of opponents."""
+    return ratings.team_ratings(all_matches(spark, tables_dir))
+
+
+def team_directory(spark, tables_dir):
+    mentions = teams.team_mentions(
+        raw_fixtures(spark, tables_dir), raw_standings(spark, tables_dir), raw_squads(spark, tables_dir), players_upsert(spark, tables_dir)
+    )
+    return teams.team_directory(mentions)
+
+
+def player_season_stats(spark, tables_dir):
+    return teams.player_season_stats(players_upsert(spark, tables_dir))
+
+
+def team_sheets(spark, tables_dir):
+    return teams.team_sheets(raw_squads(spark, tables_dir), players_upsert(spark, tables_dir))
+
+
+# ---- documents before any merge ---------------------------------------------------------
 
 def response_first(spark, tables_dir):
     """``response[0]`` of every valid squads call that has one, repeated calls once."""

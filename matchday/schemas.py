@@ -53,3 +53,25 @@ STANDINGS_DOC = f"league struct<standings: array<array<{STANDING_ENTRY}>>>"
 # place of the array still counts as one element.
 SQUAD_DOC = "team struct<id: string, name: string>, players string"
 SQUAD_PLAYERS = "array<struct<id: int, name: string, age: int, number: int, position: string>>"
+
+# Numbers and ids of a match; JSON integers only.
+MATCH_DOC = (
+    "fixture struct<timestamp: bigint, status: struct<short: string>>, "
+    "league struct<id: int, season: int, round: string>, "
+    "teams struct<home: struct<id: int>, away: struct<id: int>>, "
+    "goals struct<home: string, away: string>"
+)
+
+# The parts of each feed's document that name a team.
+TEAM = "struct<id: int, name: string>"
+FIXTURE_TEAMS = f"teams struct<home: {TEAM}, away: {TEAM}>"
+SQUAD_TEAM = f"team {TEAM}"
+PLAYER_TEAMS = f"statistics array<struct<team: {TEAM}>>"
+
+# A player document with its statistics entries kept as text, and one such entry.
+PLAYER_STATISTICS = "player struct<name: string>, statistics array<string>"
+STATISTICS_ENTRY = (
+    "league struct<id: int, name: string, season: int>, "
+    "games struct<position: string, appearences: int, minutes: int, rating: string>, "
+    "goals struct<total: int, assists: int>, cards struct<yellow: int, red: int>"
+)
