@@ -8,8 +8,8 @@ row counts are read back from the committed data.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from matchday import schemas
@@ -17,7 +17,7 @@ from matchday.config import FEEDS
 from matchday.operators import flatten, merge, raw, reports, staging
 from matchday.operators.validate import REJECTED_COLUMNS, check_calls, rejected_calls
 from matchday.sources.landing import read_calls
-from matchday.sources.store import PartedTable, VersionedTable
+from matchday.sources.store import MergedTable, PartedTable, VersionedTable
 
 REJECTED_SCHEMA = "feed string, poll_id bigint, fetched_at timestamp_ntz, reason string"
 
@@ -28,12 +28,16 @@ RAW_SCHEMAS = {
     "players": schemas.RAW_PLAYERS,
 }
 
-# How each feed's documents enter its raw store.
-LOADERS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
+# The documents that a set of calls brings to its raw store, and how they change what is stored.
+LOADERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "fixtures": raw.load_fixtures,
     "standings": raw.load_standings,
     "squads": raw.load_squads,
-    "players": raw.load_players,
+}
+MERGES: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
+    "fixtures": partial(merge.upsert, key=["fixture_id"]),
+    "standings": partial(merge.snapshot_replace, group=["league", "season"]),
+    "squads": partial(merge.upsert, key=["team_id"], order=("poll_id",)),
 }
 
 FLAT_SCHEMAS = {
@@ -89,49 +93,43 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return out.dropDuplicates(["feed", "poll_id"])
 
 
-def raw_store(out_dir: str, feed: str) -> VersionedTable | PartedTable:
+def raw_store(out_dir: str, feed: str) -> MergedTable | PartedTable:
     """The raw store of ``feed`` below ``out_dir``; players are an append-only table."""
-    if feed == "players":
-        return PartedTable(f"{out_dir}/raw_players", RAW_SCHEMAS[feed])
-    return VersionedTable(f"{out_dir}/raw_{feed}", RAW_SCHEMAS[feed])
+    path, schema = f"{out_dir}/raw_{feed}", RAW_SCHEMAS[feed]
+    return PartedTable(path, schema) if feed == "players" else MergedTable(path, schema, MERGES[feed])
 
 
 def load_feed(
     spark: SparkSession,
     calls: DataFrame,
     feed: str,
-    store: VersionedTable | PartedTable,
+    store: MergedTable | PartedTable,
     quarantine: PartedTable | None = None,
-    version: int | None = None,
+    fold: bool = True,
 ) -> DataFrame:
-    """Check ``calls``, quarantine the rejected ones and merge the valid ones into ``store``.
+    """Check ``calls``, quarantine the rejected ones and take the valid ones into ``store``.
 
-    ``version`` names the version (or part) to write, so that a replay rewrites
-    the same one; the merge reads only earlier ones. Loading the same calls
-    again changes nothing: upserts and snapshots are idempotent, and appends
-    skip documents whose (poll_id, seq) is stored. Returns the store as
-    committed.
+    Loading the same calls again changes nothing: upserts and snapshots are
+    idempotent, and appends skip documents whose (poll_id, seq) is stored. With
+    ``fold=False``, as for polls every few minutes, only the documents of these
+    calls are written, not the whole store. Returns the store as committed.
     """
-    checked = check_calls(calls, feed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if quarantine is not None:
-            quarantine.append(rejected_calls(checked).select(*REJECTED_COLUMNS), version)
-        stored = store.read(spark, before=version)
-        if isinstance(store, PartedTable):
-            store.append(merge.unseen(stored, raw.player_rows(checked)), version)
-        else:
-            store.commit(LOADERS[feed](checked, stored), version)
-    finally:
-        checked.unpersist()
+    checked = check_calls(calls, feed)
+    if quarantine is not None:
+        quarantine.append(rejected_calls(checked).select(*REJECTED_COLUMNS))
+    if isinstance(store, PartedTable):
+        store.append(merge.unseen(store.read(spark), raw.player_rows(checked)))
+    else:
+        store.add(LOADERS[feed](checked), fold)
     return store.read(spark)
 
 
 def load_all(spark: SparkSession, calls_by_feed: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
-    """Load the four feeds into their raw stores under ``out_dir``; rejected calls to quarantine."""
-    return {
-        feed: load_feed(spark, calls_by_feed[feed], feed, raw_store(out_dir, feed), quarantine_table(out_dir, feed))
-        for feed in FEEDS
-    }
+    """Load the given feeds into their raw stores under ``out_dir``; returns the stores of all four feeds."""
+    stores = {feed: raw_store(out_dir, feed) for feed in FEEDS}
+    for feed, calls in calls_by_feed.items():
+        load_feed(spark, calls, feed, stores[feed], quarantine_table(out_dir, feed))
+    return {feed: store.read(spark) for feed, store in stores.items()}
 
 
 def write_flat(spark: SparkSession, raw_by_feed: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:

@@ -75,3 +75,6 @@ STATISTICS_ENTRY = (
     "games struct<position: string, appearences: int, minutes: int, rating: string>, "
     "goals struct<total: int, assists: int>, cards struct<yellow: int, red: int>"
 )
+
+# What a poll shows of a match's score.
+SCORE_DOC = "fixture struct<status: struct<elapsed: int>>, goals struct<home: string, away: string>"

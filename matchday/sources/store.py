@@ -8,6 +8,8 @@ the folder it is reading. Old versions stay until an operator removes them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -37,6 +39,10 @@ class VersionedTable:
                     found.append(int(name[2:]))
         return sorted(found)
 
+    def latest(self, spark: SparkSession) -> int:
+        """Number of the latest committed version, 0 if there is none."""
+        return max(self.versions(spark), default=0)
+
     def version_path(self, version: int) -> str:
         return f"{self.path}/v={version:012d}"
 
@@ -93,8 +99,9 @@ class PartedTable:
     def part_path(self, part: int) -> str:
         return f"{self.path}/part={part:012d}"
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        parts = [p for p in self.parts(spark) if before is None or p < before]
+    def read(self, spark: SparkSession, after: int = 0) -> DataFrame:
+        """All committed parts, or those numbered above ``after``, which is how derived tables read what is new."""
+        parts = [p for p in self.parts(spark) if p > after]
         if not parts:
             return spark.createDataFrame([], self.schema)
         return spark.read.schema(self.schema).parquet(*[self.part_path(p) for p in parts])
@@ -105,3 +112,33 @@ class PartedTable:
             part = parts[-1] + 1 if parts else 1
         df.write.mode("overwrite").parquet(self.part_path(part))
         return part
+
+
+class MergedTable:
+    """A table that takes in new rows without rewriting the stored ones.
+
+    ``merge(stored, new)`` says how new rows change the table; it must give the same result in any order and when
+    rows come again. An addition writes only its own rows as a part. Readers merge the latest base with the parts
+    numbered above it, and a base is written anew only when ``fold`` is set or after ``parts_per_base`` parts.
+    """
+
+    def __init__(self, path: str, schema: str, merge: Callable[[DataFrame, DataFrame], DataFrame], parts_per_base: int = 50):
+        self.base = VersionedTable(f"{path}/base", schema)
+        self.parts = PartedTable(f"{path}/parts", schema)
+        self.merge = merge
+        self.parts_per_base = parts_per_base
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        base = self.base.latest(spark)
+        if any(part > base for part in self.parts.parts(spark)):
+            return self.merge(self.base.read(spark), self.parts.read(spark, after=base))
+        return self.base.read(spark)
+
+    def add(self, new: DataFrame, fold: bool = False) -> int:
+        """Take in ``new`` and return the number of the part or base that holds it."""
+        spark = new.sparkSession
+        base = self.base.latest(spark)
+        number = max([base, *self.parts.parts(spark)]) + 1
+        if fold or number - base >= self.parts_per_base:
+            return self.base.commit(self.merge(self.read(spark), new), number)
+        return self.parts.append(new, number)

@@ -88,3 +88,19 @@ def counted(values):
     for value in values:
         found[value] += 1
     return found
+
+
+def goal_timeline(calls):
+    """Goals that stand, by the first document that shows them: (fixture, side, number, poll_id, seq, fetched_at, minute)."""
+    seen = defaultdict(list)
+    for call in calls:
+        for seq, doc in enumerate(call["docs"]):
+            for side in ("home", "away"):
+                if goals(doc, side) is not None:
+                    minute = whole(at(doc, "fixture", "status", "elapsed"))
+                    seen[doc["fixture"]["id"], side].append((call["poll_id"], seq, call["fetched_at"], minute, goals(doc, side)))
+    found = []
+    for key, shown in seen.items():
+        shown.sort(key=lambda s: s[:2])
+        found += [(*key, n, *next(s for s in shown if s[4] >= n)[:4]) for n in range(1, shown[-1][4] + 1)]
+    return found

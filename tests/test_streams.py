@@ -66,12 +66,14 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     store = raw_store(out, "fixtures")
     first = calls.filter("poll_id <= 6")
     second = calls.filter("poll_id > 6")
-    load_feed(spark, first, "fixtures", store, version=1)
-    load_feed(spark, second, "fixtures", store, version=2)
+    load_feed(spark, first, "fixtures", store, fold=False)
+    load_feed(spark, second, "fixtures", store, fold=False)
     after = rows(store.read(spark))
-    load_feed(spark, second, "fixtures", store, version=2)  # the same micro-batch again
+    load_feed(spark, second, "fixtures", store, fold=False)  # the same micro-batch again
+    load_feed(spark, first, "fixtures", store, fold=False)  # and an earlier one, late
     assert rows(store.read(spark)) == after
-    assert store.versions(spark) == [1, 2]
+    load_feed(spark, first, "fixtures", store)
+    assert rows(store.base.read(spark)) == after
 
 
 def test_player_stream_appends_each_call_once_and_keeps_scorers(spark, landing, tmp_path):
