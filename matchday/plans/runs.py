@@ -23,11 +23,6 @@ QUALITY_SCHEMA = (
     "table_name string, column_name string, rows bigint, null_rows bigint, repeated_values bigint, passed boolean"
 )
 
-# In-process database used when no connection is given: embedded Derby, in memory,
-# visible only inside this Spark driver.
-LOCAL_JDBC_URL = "jdbc:derby:memory:matchday;create=true"
-LOCAL_JDBC_PROPERTIES = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-
 
 def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
     return out_dir or run_dir(spark, label)
@@ -128,32 +123,18 @@ def json_export(spark, tables_dir, out_dir=None, report: str = "group_standings"
 def jdbc_overwrite(
     spark,
     tables_dir,
-    url: str = LOCAL_JDBC_URL,
+    url: str,
+    properties: dict[str, str],
     table: str = "GROUP_STANDINGS",
-    properties: dict | None = None,
     truncate: bool = False,
     batchsize: int = 1000,
 ):
     """Replace a database table with the group standings report and read it back."""
-    properties = properties or LOCAL_JDBC_PROPERTIES
     report = batch.group_standings(spark, tables_dir)
     sinks.jdbc_overwrite(report, url, table, properties, truncate=truncate, batchsize=batchsize)
     return sinks.jdbc_scan(spark, url, table, properties)
 
 
-def jdbc_scan(
-    spark,
-    tables_dir,
-    url: str = LOCAL_JDBC_URL,
-    table: str = "RAW_FIXTURES",
-    properties: dict | None = None,
-    num_partitions: int = 4,
-):
-    """Store the raw fixture store in a database table, then read it back split on fixture_id."""
-    properties = properties or LOCAL_JDBC_PROPERTIES
-    store = load_fixtures(spark, tables_dir)
-    sinks.jdbc_overwrite(store, url, table, properties)
-    bounds = store.agg(F.min("fixture_id"), F.max("fixture_id")).first()
-    lower, upper = (bounds[0] or 0), (bounds[1] or 0)
-    return sinks.jdbc_scan(spark, url, table, properties, "fixture_id", lower, max(upper, lower + 1), num_partitions)
-
+def jdbc_scan(spark, url: str, properties: dict[str, str], table: str, column: str, num_partitions: int = 4):
+    """Read a whole database table in parallel, split on a numeric column between its bounds."""
+    return sinks.jdbc_scan_split(spark, url, table, properties, column, num_partitions)
