@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm import decontamination, secret_scan, url_filter, vector_search
+from matchday.llm import decontamination, secret_scan, token_alignment, url_filter, vector_search
 from matchday.llm.html_extraction import extract_main_text, fit_trees
 from matchday.llm.license_scan import find_notices
 from matchday.llm.near_duplicates import near_duplicate_groups
 from matchday.llm.piece_encoding import decode, default_model, encode, load_pieces
 from matchday.llm.repeated_text import without_repeats
 from matchday.llm.toxicity import fit_toxicity, score_toxicity
+from matchday.session import run_dir
 
 #: Verdicts by host and path; the longest that fits wins.
 URL_RULES = {
@@ -93,3 +94,14 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, by trees that learn from pages of the same table."""
     pages = table(spark, folder, "pages")
     return extract_main_text(pages, fit_trees(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer align on every document, with a digest of the aligned groups."""
+    aligned = token_alignment.align_tokens(table(spark, folder, "documents"), *token_alignment.default_vocabularies())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    path = run_dir(spark, "aligned_tokens")
+    aligned.select("*", digest).drop("groups").write.parquet(path)
+    counted = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    scored = token_alignment.score_links(spark.read.parquet(path), [*counted, "groups_sha256"])
+    return scored.select(*counted, "n_best", "count_sum", "groups_sha256")
