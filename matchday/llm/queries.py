@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm import decontamination, secret_scan, sharding, token_alignment, url_filter, vector_search
+from matchday.llm import decontamination, lexical_search, secret_scan, sharding, token_alignment, url_filter, vector_search
 from matchday.llm.html_extraction import extract_main_text, fit_trees
 from matchday.llm.license_scan import find_notices
 from matchday.llm.near_duplicates import near_duplicate_groups
@@ -111,3 +111,8 @@ def document_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataF
     """The shard and slot of every document, and its shard if there were one more."""
     assigned = sharding.assign_shards(table(spark, folder, "documents"), shards)
     return assigned.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by its terms."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
