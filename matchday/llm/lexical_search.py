@@ -58,29 +58,37 @@ def term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def build_index(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     """Blocks of the index over whole texts, for terms whose hashes are in the sorted ``vocabulary``."""
 
-    def block(part: pa.RecordBatch) -> pa.RecordBatch:
+    def postings(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """Document ids and lengths, and per posting its term, the place of its document, and the occurrences."""
         hashes, text = term_hashes(part.column("text"))
-        lengths = np.bincount(text, minlength=part.num_rows)
         at = np.minimum(np.searchsorted(vocabulary, hashes), max(len(vocabulary) - 1, 0))
         known = vocabulary[at] == hashes if len(vocabulary) else np.zeros(len(hashes), bool)
-        posting, times = np.unique(at[known] * part.num_rows + text[known], return_counts=True)
-        terms, starts = np.unique(posting // part.num_rows, return_index=True)
-        values = {"docs": pc.fill_null(part.column("doc_id"), NO_ID), "lengths": lengths, "terms": terms, "starts": np.append(starts, len(posting)), "holders": posting % part.num_rows, "times": times}
-        types = {"docs": pa.int64(), "lengths": pa.int64()}
-        lists = [pa.ListArray.from_arrays(np.array([0, len(v)], np.int32), pa.array(v).cast(types.get(name, pa.int32()))) for name, v in values.items()]
+        found, times = np.unique(at[known] * part.num_rows + text[known], return_counts=True)
+        ids = pc.fill_null(part.column("doc_id"), NO_ID).to_numpy(zero_copy_only=False)
+        return ids, np.bincount(text, minlength=part.num_rows), found // part.num_rows, found % part.num_rows, times
+
+    def block(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        before = np.cumsum([0, *[len(p[0]) for p in parts]])
+        docs_, lengths, term, times = (np.concatenate([p[i] for p in parts]) for i in (0, 1, 2, 4))
+        holders = np.concatenate([p[3] + n for p, n in zip(parts, before, strict=False)])
+        order = np.argsort(term, kind="stable")  # within a term, documents keep their order
+        terms, starts = np.unique(term[order], return_index=True)
+        values = {"docs": docs_, "lengths": lengths, "terms": terms, "starts": np.append(starts, len(term)), "holders": holders[order], "times": times[order]}
+        wide = {"docs": pa.int64(), "lengths": pa.int64()}
+        lists = [pa.ListArray.from_arrays(np.array([0, len(v)], np.int32), pa.array(v).cast(wide.get(name, pa.int32()))) for name, v in values.items()]
         return pa.RecordBatch.from_arrays(lists, list(values))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
         for batch in batches:
-            for part in pieces(batch, size=BLOCK):
-                if waiting and size + part.nbytes > BLOCK:
-                    yield block(pa.concat_batches(waiting))
-                    waiting, size = [], 0
-                waiting.append(part)
+            for part in pieces(batch):
+                waiting.append(postings(part))
                 size += part.nbytes
+                if size >= BLOCK:
+                    yield block(waiting)
+                    waiting, size = [], 0
         if waiting:
-            yield block(pa.concat_batches(waiting))
+            yield block(waiting)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(run, BLOCK_SCHEMA)
 
