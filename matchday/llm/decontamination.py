@@ -86,5 +86,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_share: float =
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that repeat no benchmark item, with all their columns."""
-    return docs.join(benchmark_overlaps(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    """The documents that repeat no benchmark item, with all their columns.
+
+    A document goes for its own text alone, so rows without an id, or with one that a leak has too, are judged right.
+    """
+    key = F.xxhash64("text")
+    leaks = benchmark_overlaps(docs.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_leak")).distinct()
+    return docs.join(leaks, key == F.col("_leak"), "left_anti")

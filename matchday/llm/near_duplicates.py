@@ -6,15 +6,17 @@ hashes propose pairs, the sketches estimate their similarity, and exact Jaccard
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchday.llm.components import connected_components
 from matchday.llm.text import pieces, shingle_sets
+from matchday.session import bounded_broadcast
 
 #: Retained hashes per document. Sets that are no larger are kept whole, so their similarity is exact.
 K = 80
@@ -54,6 +56,12 @@ BUCKETS = 1 << 16
 LEADERS = 3
 #: Documents of an inverted list that one task compares with the others; longer lists are dealt over several tasks.
 BLOCK = 2_000
+#: Documents that are compared with a block at once, which bounds the memory for their bits.
+VISITORS = 32
+#: Each cell of a list holds sets of up to so many times the smallest size: a little more than linked sets can differ by.
+SIZE_STEP = 1.34
+#: Documents whose texts are looked up by their ids in every task; if more are needed, all texts are shuffled.
+LOOKED_UP = 4_000_000
 
 
 def _frequencies(sketched: DataFrame) -> np.ndarray:
@@ -134,37 +142,69 @@ def _pairs_with_leaders(postings: DataFrame) -> DataFrame:
     return dealt.mapInArrow(pair, "a long, b long, value long")
 
 
-def _digests_allow(l: Callable[[str], Column], r: Callable[[str], Column]) -> Column:
-    """Whether two documents can be linked, by their sizes and the bits in which their digests differ.
+def _digests_allow(n_l: np.ndarray, l: np.ndarray, n_r: np.ndarray, r: np.ndarray) -> np.ndarray:
+    """Which documents of ``l`` and of ``r`` can be linked, by their sizes and the bits in which their digests differ.
 
     Linked sets share at least 3/7 of their summed sizes. Each differing bit stands for a hash that only one side
     has, so nothing is lost where the digests cover whole sets; for larger sets four standard deviations are allowed.
     """
-    least, most = F.least(l("n_shingles"), r("n_shingles")), F.greatest(l("n_shingles"), r("n_shingles"))
-    covered = F.least(F.lit(1.0), DIGEST_K / most)
-    shared = covered * (least + most) * SIMILARITY / (100 + SIMILARITY) - F.when(most > DIGEST_K, 4 * (DIGEST_K * 0.1875) ** 0.5).otherwise(0)
-    apart = sum(F.bit_count(F.get(l("digest"), F.lit(i)).bitwiseXOR(F.get(r("digest"), F.lit(i)))) for i in range(DIGEST_BITS // 64))
-    return (least * 100 >= most * SIMILARITY) & (apart <= F.least(least, F.lit(DIGEST_K)) + F.least(most, F.lit(DIGEST_K)) - 2 * shared + 1e-6)
+    least, most = np.minimum.outer(n_l, n_r), np.maximum.outer(n_l, n_r)
+    covered = np.minimum(1, DIGEST_K / most)
+    shared = covered * (least + most) * SIMILARITY / (100 + SIMILARITY) - np.where(most > DIGEST_K, 4 * (DIGEST_K * 0.1875) ** 0.5, 0)
+    apart = np.bitwise_count(l[:, None, :] ^ r[None, :, :]).sum(axis=2, dtype=np.int32)
+    return (least * 100 >= most * SIMILARITY) & (apart <= np.minimum(least, DIGEST_K) + np.minimum(most, DIGEST_K) - 2 * shared + 1e-6)
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of one cell that can be linked. Rows come by cell, those that stay (``asks`` is 0) before those that visit.
+
+    Only the rows that stay are held, and a cell has a bounded number of them; visitors are compared as they pass.
+    """
+    names = ("id", "component", "n_shingles")
+    columns = lambda part: {n: part.column(n).to_numpy() for n in names} | {"digest": np.stack(part.column("digest").to_numpy(zero_copy_only=False)).view(np.uint64)}
+    cell, held = None, []
+    for batch in batches:
+        keys = np.stack([batch.column(n).to_numpy().astype(np.int64) for n in ("value", "band", "block", "asks")])
+        edges = [0, *(np.flatnonzero(np.any(keys[:, 1:] != keys[:, :-1], axis=0)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(edges[:-1], edges[1:], strict=True):
+            if start == end:
+                continue
+            if cell != tuple(keys[:3, start]):
+                cell, held = tuple(keys[:3, start]), []
+            rows = columns(batch.slice(start, end - start))
+            if not keys[3, start]:
+                held.append(rows)
+                continue
+            for r in held:
+                for at in range(0, end - start, VISITORS):
+                    l = {n: v[at:at + VISITORS] for n, v in rows.items()}
+                    ok = _digests_allow(l["n_shingles"], l["digest"], r["n_shingles"], r["digest"])
+                    i, j = np.nonzero(ok & (l["component"][:, None] != r["component"]) & (l["id"][:, None] != r["id"]))
+                    a, b = l["id"][i], r["id"][j]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
 
 def _pairs_across_groups(rest: DataFrame, sketched: DataFrame, groups: DataFrame) -> DataFrame:
     """``a`` and ``b`` of one list (``value``, ``id``) that are in different groups so far and have similar digests.
 
     Documents in the largest group of their list are only compared with those outside it, so a list of copies
-    that are linked already costs nothing. Long lists are dealt over tasks by blocks of documents.
+    that are linked already costs nothing. A list is split into cells by size, as linked sets differ by a third at most,
+    and long lists into blocks besides. Every document stays in one cell; those outside the largest group also visit the
+    cells of their own and the neighbouring sizes.
     """
     rows = rest.join(groups, "id", "left").select("value", "id", F.coalesce("component", "id").alias("component"))
     sizes = rows.groupBy("value", "component").count().groupBy("value")
     lists = sizes.agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.sum("count").alias("size"), F.count("*").alias("groups"))
     mixed_lists = lists.where("groups > 1").select("value", "main", F.ceil(F.col("size") / BLOCK).alias("blocks"))
-    rows = rows.join(mixed_lists, "value").join(sketched.select(F.col("doc_id").alias("id"), "n_shingles", "digest"), "id")
-    left = rows.where("component != main").withColumn("block", F.pmod("id", "blocks")).alias("l")
-    right = rows.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).alias("r")
-    l, r = (lambda name: F.col(f"l.{name}")), (lambda name: F.col(f"r.{name}"))
-    once = (r("component") == r("main")) | (l("id") < r("id"))
-    same = (l("value") == r("value")) & (l("block") == r("block"))
-    found = left.join(right, same & (l("component") != r("component")) & once & _digests_allow(l, r))
-    return found.select(F.least(l("id"), r("id")).alias("a"), F.greatest(l("id"), r("id")).alias("b")).distinct()
+    band = F.floor(F.log("n_shingles") / F.lit(math.log(SIZE_STEP))).cast("int").alias("band")
+    known = sketched.select(F.col("doc_id").alias("id"), "n_shingles", "digest", band)
+    rows = rows.join(mixed_lists, "value").join(known, "id")
+    data = ["id", "component", "n_shingles", "digest"]
+    stay = rows.select("value", "band", F.pmod("id", "blocks").alias("block"), F.lit(0).alias("asks"), *data)
+    visitors = rows.where("component != main").withColumn("near", F.explode(F.array(*[F.col("band") + i for i in (-1, 0, 1)])))
+    visit = visitors.select("value", F.col("near").alias("band"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.lit(1).alias("asks"), *data)
+    cells = stay.unionByName(visit).repartition("value", "band", "block").sortWithinPartitions("value", "band", "block", "asks")
+    return cells.mapInArrow(_compared, "a long, b long").distinct()
 
 
 def _similar_sketches(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
@@ -207,7 +247,9 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                     ok.append(100 * shared >= SIMILARITY * (len(both) - shared))
                 yield part.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
 
-    side = lambda x: docs.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}"))
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = docs.select("doc_id", "text").join(bounded_broadcast(needed, LOOKED_UP), "doc_id", "left_semi")
+    side = lambda x: texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import textwrap
 
@@ -227,3 +228,26 @@ def test_empty_tables(spark):
     counts = spark.createDataFrame([], "word string, n long")
     assert url_filter.filter_urls(pages, counts, {"com/": "allow"}).count() == 0
     assert decontamination.benchmark_overlaps(docs, docs.withColumnRenamed("doc_id", "item_id")).count() == 0
+
+
+def test_two_large_overlapping_groups_of_near_copies_lose_no_link(spark):
+    """Copies drift away from two originals that share half of their text, so many are linked only with each other."""
+    rng = random.Random(11)
+    halves = [[f"{name}{i}" for i in range(90)] for name in "abc"]
+    texts = []
+    for original in (halves[0] + halves[1], halves[1] + halves[2]):
+        for _ in range(60):
+            words = list(original)
+            for _ in range(rng.choice([1, 3, 6, 9])):
+                words[rng.randrange(len(words))] = f"new{rng.randrange(10**9)}"
+            texts.append(" ".join(words))
+    sets = [set(zip(*[t.split()[i:] for i in range(5)], strict=False)) for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if 100 * len(a & sets[j]) >= 75 * len(a | sets[j]) and group[i] != group[j]:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == group and 2 < len(set(group)) < 100
