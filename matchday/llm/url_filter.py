@@ -123,27 +123,33 @@ def url_tokens(host_words: Column, path: Column) -> Column:
 
 
 def fit_naive_bayes(tokens: DataFrame, label: str = "blocked") -> tuple[float, np.ndarray]:
-    """Prior log-odds and one log-odds per bucket, with add-one smoothing, from ``tokens`` and a boolean label.
+    """Prior log-odds and one log-odds per bucket, with add-one smoothing, from ``buckets`` and a boolean label.
 
-    All labelled rows are counted; the driver receives at most two counts per bucket.
+    Both classes count the same, however many addresses the rules decide either way, and buckets without a labelled
+    token say nothing. If all labels agree, the prior alone decides for them. All labelled rows are counted; the driver
+    receives at most two counts per bucket.
     """
     known = tokens.where(F.col(label).isNotNull())
-    docs = {r[label]: r["count"] for r in known.groupBy(label).count().collect()}
     buckets = known.select(label, F.explode("buckets").alias("bucket")).groupBy(label, "bucket").count()
-    counts = np.ones((2, BUCKETS))
+    counts = np.zeros((2, BUCKETS))
     for r in buckets.collect():
-        counts[int(r[label]), r["bucket"]] += r["count"]
-    share = np.log(counts / counts.sum(axis=1, keepdims=True))
-    return math.log((docs.get(True, 0) + 1) / (docs.get(False, 0) + 1)), share[1] - share[0]
+        counts[int(r[label]), r["bucket"]] = r["count"]
+    allowed, blocked = counts.any(axis=1).tolist()
+    if not (allowed and blocked):
+        return float(blocked - allowed), np.zeros(BUCKETS)
+    seen = counts.any(axis=0)
+    share = np.log((counts + 1) / (counts.sum(axis=1, keepdims=True) + seen.sum()))
+    return 0.0, np.where(seen, share[1] - share[0], 0.0)
 
 
-def filter_urls(pages: DataFrame, counts: DataFrame, rules: dict[str, str], url: str = "url") -> DataFrame:
+def filter_urls(pages: DataFrame, counts: DataFrame, rules: dict[str, str], url: str = "url", learn_from: Column | None = None) -> DataFrame:
     """Adds ``host``, ``path``, ``rule``, ``verdict`` (``allow`` or ``block``) and ``block_score`` to every row.
 
     ``counts`` has ``word`` and ``n``. A rule's verdict stands; other addresses are blocked where the classifier
-    finds blocking likelier. Null and malformed addresses have an empty host and path and get the classifier's
-    prior; on a tie, and where no rule decided any address, the verdict is ``allow``. Columns of the input with
-    one of the added names are replaced.
+    finds blocking likelier. It learns from the addresses that rules decide, or from those of them where the condition
+    ``learn_from`` holds, so that the others can test it. Null and malformed addresses have an empty host and path and
+    get the classifier's prior; on a tie, and where no rule decided any address, the verdict is ``allow``. Columns of the
+    input with one of the added names are replaced.
     """
     host, path = host_of(F.col(url)), path_of(F.col(url))
     plain = pages.select("*", host.alias("_host"), path.alias("_path"))
@@ -154,7 +160,8 @@ def filter_urls(pages: DataFrame, counts: DataFrame, rules: dict[str, str], url:
         "_rule": rule, "_verdict": verdict,
         "_buckets": F.transform(url_tokens(F.col("_words"), F.col("_path")), lambda x: F.pmod(F.xxhash64(x), F.lit(BUCKETS)).cast("int")),
     })
-    prior, odds = fit_naive_bayes(ruled.select(F.col("_buckets").alias("buckets"), (F.col("_verdict") == "block").alias("blocked")))
+    taught = ruled if learn_from is None else ruled.where(learn_from)
+    prior, odds = fit_naive_bayes(taught.select(F.col("_buckets").alias("buckets"), (F.col("_verdict") == "block").alias("blocked")))
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
