@@ -8,6 +8,7 @@ Everything is built from column expressions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +26,28 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 THRESHOLD = 0.7
 
 
-def _pairs(text: Column) -> Column:
-    """Index of each pair of neighbouring characters, for texts of characters in ``ALPHABET``."""
-    code = lambda i: F.instr(F.lit(ALPHABET), F.substring(text, i, 1)) - 1
-    return F.when(F.length(text) > 1, F.transform(F.sequence(F.lit(1), F.length(text) - 1), lambda i: code(i) * len(ALPHABET) + code(i + 1)))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """An expression over a value that is computed once per row, however often a function inside reads it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into about as many blocks as each has items, so that work on one block never touches the whole."""
+    def cut(all_: Column) -> Column:
+        size = F.greatest(F.ceil(F.sqrt(F.size(all_))).cast("int"), F.lit(1))
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(all_), F.lit(1)), size), lambda at: F.slice(all_, at, size))
+
+    return _once(items, cut)
+
+
+def _ratio(token: Column, odds: Column) -> Column:
+    """Mean log-likelihood ratio of the pairs of neighbouring characters, for texts of characters in ``ALPHABET``."""
+    codes = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
+    step = lambda acc, code: F.struct(
+        code.alias("last"),
+        F.when(acc["last"] < 0, acc["total"]).otherwise(acc["total"] + F.get(odds, acc["last"] * len(ALPHABET) + code)).alias("total"),
+    )
+    return F.aggregate(codes, F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("total")), step, lambda acc: acc["total"]) / (F.length(token) - 1)
 
 
 def fit_markov(samples: DataFrame) -> list[float]:
@@ -83,7 +102,12 @@ def _spans(text: Column, kind: str, order: int, pattern: str, group: int, least:
             (acc["at"] + m["gap"]).alias("start"), F.lit(order).alias("kind_order"), (acc["at"] + m["gap"] + m["size"]).alias("end"), F.lit(kind).alias("kind"), m["value"].alias("value"),
         )))).alias("spans"),
     )
-    spans = F.aggregate(rows, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda acc: acc["spans"])
+    per_block = lambda acc, block: _once(
+        F.aggregate(block, F.struct(acc["at"].alias("at"), empty.alias("spans")), step),
+        lambda new: F.struct(new["at"].alias("at"), F.concat(acc["blocks"], F.array(new["spans"])).alias("blocks")),
+    )
+    start = F.struct(F.lit(0).alias("at"), F.slice(F.array(empty), 1, 0).alias("blocks"))
+    spans = F.aggregate(_blocks(rows), start, per_block, lambda acc: F.flatten(acc["blocks"]))
     return F.when(text.rlike(pattern), spans).otherwise(empty)
 
 
@@ -95,12 +119,15 @@ def scan_secrets(docs: DataFrame, odds: list[float]) -> DataFrame:
     empty texts have an empty array. A column of that name in the input is replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    table = F.lit(odds)
-    ratio = lambda token: F.aggregate(_pairs(token), F.lit(0.0), lambda total, pair: total + F.get(table, pair)) / (F.length(token) - 1)
     base = F.concat(*[_spans(text, kind, i, *rule) for i, (kind, rule) in enumerate(KINDS.items())])
     tokens = _spans(text, "random", len(KINDS), TOKEN, 0, 20)
-    apart = lambda t: ~F.exists("_base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
-    added = F.filter("_tokens", lambda t: apart(t) & (ratio(t["value"]) >= THRESHOLD))
+    reach = lambda block: F.struct(block.alias("spans"), F.array_min(block["start"]).alias("start"), F.array_max(block["end"]).alias("end"))
+    meets = lambda t: lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])
+    apart = lambda t, blocks: ~F.exists(blocks, lambda b: meets(t)(b) & F.exists(b["spans"], meets(t)))
+    added = _once(
+        F.transform(_blocks(F.sort_array("_base")), reach),
+        lambda blocks: F.filter("_tokens", lambda t: F.when(F.size("_base") == 0, True).otherwise(apart(t, blocks)) & (_ratio(t["value"], F.lit(odds)) >= THRESHOLD)),
+    )
     return docs.drop("secrets").withColumns({"_base": base, "_tokens": tokens}).withColumn("secrets", F.sort_array(F.concat("_base", added))).drop("_base", "_tokens")
 
 
@@ -110,13 +137,22 @@ def as_text(spans: Column) -> Column:
 
 
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """The text with each run of overlapping spans replaced by a mark; texts without spans stay as they are."""
-    def step(acc: Column, s: Column) -> Column:
-        new = s["start"] >= acc["at"]
-        return F.struct(
-            F.when(new, F.concat(acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark))).otherwise(acc["out"]).alias("out"),
-            F.greatest(acc["at"], s["end"]).alias("at"),
-        )
-
-    done = F.aggregate(spans, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), step, lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))
+    """The text with each run of overlapping spans replaced by a mark; texts without spans stay as they are.
+
+    The spans are in order of their start. Each block of them reads and writes its own part of the text.
+    """
+    def replace(part: Column, first: Column, block: Column) -> Column:
+        def step(acc: Column, s: Column) -> Column:
+            gap = F.substring(part, acc["at"] - first + 1, s["start"] - acc["at"])
+            out = F.when(s["start"] >= acc["at"], F.concat(acc["out"], gap, F.lit(mark))).otherwise(acc["out"])
+            return F.struct(out.alias("out"), F.greatest(acc["at"], s["end"]).alias("at"))
+
+        return F.aggregate(block, F.struct(F.lit("").alias("out"), first.alias("at")), step)
+
+    def per_block(acc: Column, block: Column) -> Column:
+        part = F.substring(text, acc["at"] + 1, F.greatest(F.array_max(block["end"]) - acc["at"], F.lit(0)))
+        new = _once(part, lambda p: replace(p, acc["at"], block))
+        return _once(new, lambda n: F.struct(F.concat(acc["out"], n["out"]).alias("out"), n["at"].alias("at")))
+
+    done = F.aggregate(_blocks(spans), F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), per_block, lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))
     return F.when(F.size(spans) > 0, done).otherwise(text)
