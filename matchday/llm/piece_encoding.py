@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,10 @@ OTHER = 1 << 21
 KEPT_WORDS = 250_000
 #: Words that are matched at once, which bounds the memory for edges.
 WORDS_AT_ONCE = 20_000
+#: Positions where fewer pieces end, as in the rest of a very long word, are relaxed one by one instead of at once.
+FEW = 64
+#: Pairs of pieces that a task remembers for long words.
+KEPT_PAIRS = 1 << 20
 NEVER = np.int64(1 << 40)
 
 
@@ -101,6 +106,29 @@ def _can_follow(a: np.ndarray, b: np.ndarray, model: Pieces) -> np.ndarray:
     return good[back]
 
 
+def _pair_test(model: Pieces) -> Callable[[int, int], bool]:
+    """``_can_follow`` for one pair at a time, which remembers its answers."""
+    made, left, right = model.made.tolist(), model.left.tolist(), model.right.tolist()
+    joined = dict(zip(model.pairs.tolist(), (2 * model.made[model.merged]).tolist(), strict=True))
+
+    @lru_cache(KEPT_PAIRS)
+    def test(a: int, b: int) -> bool:
+        limit = int(NEVER)
+        while a < OTHER and b < OTHER:
+            if joined.get(a << 32 | b, limit) < limit:
+                return False
+            first, second = made[a], made[b]
+            if first < 0 and second < 0:
+                break
+            if first > second:
+                a, limit = right[a], 2 * first
+            else:
+                b, limit = left[b], 2 * second + 1
+        return True
+
+    return test
+
+
 class Matcher:
     """Finds pieces in a text by a suffix array over packed characters."""
 
@@ -108,6 +136,7 @@ class Matcher:
         letters = sorted({c for t in model.texts for c in t})
         bits = len(letters).bit_length()
         self.model, self.bits, self.width = model, bits, 63 // bits
+        self.can_follow = _pair_test(model)
         self.rank = np.zeros(0x110000, np.int64)  # 0: no longer piece has this character
         self.rank[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
         self.single = np.arange(0x110000, dtype=np.int64) + OTHER
@@ -157,21 +186,36 @@ def encode_words(words: list[str], matcher: Matcher) -> tuple[np.ndarray, np.nda
     place = start + size - begin
     order = np.argsort(place, kind="stable")
     start, size, ids, begin = start[order], size[order], ids[order], begin[order]
-    steps = np.flatnonzero(np.diff(place[order], prepend=-1))
-    for a, b in zip(steps.tolist(), [*steps[1:].tolist(), len(order)], strict=True):
+    steps = np.append(np.flatnonzero(np.diff(place[order], prepend=-1)), len(order))
+    wide = np.flatnonzero(np.diff(steps) >= FEW)
+    steps = steps[:wide[-1] + 2 if len(wide) else 1].tolist()
+    for a, b in zip(steps, steps[1:], strict=False):
         s, t = start[a:b], ids[a:b]
         holds = s == begin[a:b]
         inner = np.flatnonzero(~holds & (last[s] >= 0))
         if len(inner):
             holds[inner] = _can_follow(last[s[inner]], t[inner], matcher.model)
         last[(s + size[a:b])[holds]], before[(s + size[a:b])[holds]] = t[holds], s[holds]
-
+    last, before = last.tolist(), before.tolist()
+    for a in range(steps[-1], len(order), 1 << 16):
+        part = slice(a, a + (1 << 16))
+        for s, n, t, first in zip(start[part].tolist(), size[part].tolist(), ids[part].tolist(), begin[part].tolist(), strict=True):
+            if s == first or (last[s] >= 0 and matcher.can_follow(last[s], t)):
+                last[s + n], before[s + n] = t, s
+
+    table = np.array([last, before])
     word, at, found = np.arange(len(words)), ends.copy(), []
-    while len(word):
+    while len(word) >= FEW:
         more = at > begins[word]
         word, at = word[more], at[more]
-        found.append((word, last[at]))
-        at = before[at]
+        found.append((word, table[0, at]))
+        at = table[1, at]
+    for w, end, first in zip(word.tolist(), at.tolist(), begins[word].tolist(), strict=True):
+        chain = []
+        while end > first:
+            chain.append(last[end])
+            end = before[end]
+        found.append((np.full(len(chain), w), np.array(chain[::-1], np.int64)))
     word, ids = (np.concatenate(x[::-1]) for x in zip(*found, strict=True))
     order = np.argsort(word, kind="stable")
     return _spelled_out(ids[order], word[order], len(words), matcher.model)
