@@ -21,17 +21,30 @@ from pyspark.sql import functions as F
 NOTICES = {
     "AGPL-3.0": ["This program is licensed under the GNU Affero General Public License, version 3."],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
+    "Artistic-2.0": ["Licensed under the Artistic License 2.0."],
     "BSD-2-Clause": ["Distributed under the BSD 2-Clause License."],
     "BSD-3-Clause": ["Distributed under the BSD 3-Clause License."],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "Creative Commons Attribution 4.0"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "Creative Commons Attribution-NonCommercial 4.0"],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0.", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0.", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0"],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0.", "Creative Commons Attribution-NoDerivatives 4.0"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "Creative Commons Attribution-ShareAlike 4.0"],
     "CC0-1.0": ["Released under CC0 1.0.", "CC0 1.0 Universal", "Creative Commons Zero 1.0"],
+    "EPL-1.0": ["Licensed under the Eclipse Public License 1.0."],
+    "EPL-2.0": ["Licensed under the Eclipse Public License 2.0."],
     "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
+    "ISC": ["Released under the ISC License."],
+    "LGPL-2.0": ["This library is licensed under the GNU Library General Public License, version 2."],
+    "LGPL-2.1": ["This library is licensed under the GNU Lesser General Public License, version 2.1."],
     "LGPL-3.0": ["This library is licensed under the GNU Lesser General Public License, version 3."],
     "MIT": ["Released under the MIT License."],
     "MPL-2.0": ["This file is subject to the terms of the Mozilla Public License, version 2.0."],
+    "OFL-1.1": ["This font is licensed under the SIL Open Font License, Version 1.1."],
+    "Unlicense": ["Released under the Unlicense."],
+    "Zlib": ["Released under the zlib License."],
 }
 #: The terms of GNU notices, with the kind and version of the license.
 GNU_HEADER = "is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
@@ -56,15 +69,20 @@ TEXTS = [
     ("Apache-2.0", "Apache 2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"),
     ("BSD-2-Clause", "redistribution source binary", BSD),
     ("BSD-3-Clause", "redistribution source binary endorse promote", f"{BSD} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("BSL-1.0", "permission granted third-parties", 'Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so'),
+    ("EPL-2.0", "Eclipse 2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
+    ("ISC", "permission granted fee", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("MIT", "permission granted sublicense", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.'),
     ("MPL-2.0", "Mozilla 2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("Unlicense", "unencumbered", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."),
+    ("Zlib", "permission granted alter", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:"),
 ]
 #: So many words in a row that a text has in common with a wording make it worth a comparison.
 RUN = 4
 #: Words of a notice that do not tell one license from another.
-COMMON = set("this work program library file is subject to the terms of licensed released distributed under license version spdx-license-identifier".split())
+COMMON = set("this work program library font file is subject to the terms of licensed released distributed under license version spdx-license-identifier".split())
 #: A text without any of these has no notice; a sentence without any is no short notice.
-CUE = r"(?i)licen[cs]e|\bCC0\b|\bCC.BY\b|creative\s+commons|permission\W+is\W+hereby|redistributions?\W+and\W+use"
+CUE = r"(?i)licen[cs]e|\bCC0\b|\bCC.BY\b|creative\s+commons|permission\W+is\W+(?:hereby|granted)|is\W+hereby\W+granted|unencumbered\W+software|redistributions?\W+and\W+use"
 
 Found = tuple[int, str, float, list[str], str]
 

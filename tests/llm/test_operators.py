@@ -207,8 +207,8 @@ def test_license_headers_and_permission_texts_are_found_over_lines(spark):
         for width in (40, 70, 10_000):
             texts.append(f"First line.\n/*\n{wrapped(f'Copyright 2020 A. Author. {wording}', width)}\n */\nint main() {{}}")
             expected.append(name)
-    texts += ["Licensed under the Apache\nLicense, Version 2.0.", "// SPDX-License-Identifier: GPL-3.0-or-later", "Available under CC BY 4.0.", "He asked for permission to use the source"]
-    expected += ["Apache-2.0", "GPL-3.0", "CC-BY-4.0"]
+    texts += ["Licensed under the Apache\nLicense, Version 2.0.", "// SPDX-License-Identifier: GPL-3.0-or-later", "Available under CC BY 4.0.", "Released under the ISC License.", "SPDX-License-Identifier: LGPL-2.1-only", "Distributed under the Boost Software License, Version 1.0.", "Licensed under the Eclipse Public License 2.0", "He asked for permission to use the source"]
+    expected += ["Apache-2.0", "GPL-3.0", "CC-BY-4.0", "ISC", "LGPL-2.1", "BSL-1.0", "EPL-2.0"]
     found = license_scan.find_notices(documents(spark, texts)).collect()
     assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(expected))
 
