@@ -28,7 +28,10 @@ SILENT = "script|style|title|textarea"
 CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}} | {tag: set() for tag in DOUBTFUL - {"form"}}
 #: Words in tags, classes and ids that speak for the main text or against it.
 CONTENT_WORDS = set("article main content post entry story body text".split())
-OTHER_WORDS = set("ad ads advert advertisement aside banner comment comments cookie disqus footer form header login menu modal nav navbar navigation newsletter notice popup promo recommended related share sidebar social sponsored subscribe toolbar widget".split()) | DOUBTFUL
+OTHER_WORDS = set(
+    "ad ads advert advertisement aside banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies disclaimer discussion disqus footer form gdpr header login menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup privacy promo promotion reactions recommended related replies reply respond responses share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
+) | DOUBTFUL
 
 TOKEN = re.compile(rf"""<!--.*?(?:-->|$)|<({SILENT})\b(?:"[^"]*"|'[^']*'|[^'">])*>.*?(?:</\1\s*>|$)|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|$)|<[!?/][^>]*(?:>|$)|[^<]+|<""", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -64,7 +67,7 @@ class Page:
             while self.open[-1][0] in CLOSES.get(tag, {"p"}):
                 self.open.pop()
             names = " ".join(x or y or z for x, y, z in NAMES.findall(attributes))
-            self.add({tag, *re.split(r"[^a-z0-9]+", names.lower())}, "", 0)
+            self.add({tag, *re.split(r"[^a-z0-9]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", names).lower())}, "", 0)
             if tag != "hr":
                 self.open.append((tag, len(self.parent) - 1))
         self.flush()

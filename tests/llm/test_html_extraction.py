@@ -21,3 +21,12 @@ def test_open_heads_and_forms_do_not_swallow_the_article(spark):
     table = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string").selectExpr("page_id", "'' as url", "html")
     found = extract_main_text(table, fit_trees(table.where("page_id < 20"))).collect()
     assert [r.text for r in sorted(found, key=lambda r: r.page_id)] == [TEXT] * len(pages)
+
+
+def test_replies_and_notices_are_left_out(spark, data_dir):
+    known = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet")
+    article = "<p>The first paragraph tells, at some length, what happened in the town last week.</p><p>The second one, longer still, adds what the neighbours thought about it, and why.</p>"
+    extra = "<section id='replies'><p>I was there too, and it was not like that at all, believe me.</p></section><div class='gdpr-box'><p>We value your privacy, and we store data about your visit.</p></div><div class='cookieBanner'>We use cookies, as others do.</div>"
+    pages = spark.createDataFrame([(1, "u", f"<html><body><div class='content'><h1>News</h1>{article}</div>{extra}</body></html>"), (2, "u", f"<html><body><article><h1>News</h1>{article}{extra}</article></body></html>")], "page_id long, url string, html string")
+    texts = [r.text for r in extract_main_text(pages, fit_trees(known)).collect()]
+    assert texts == ["\n\n".join(["News", *(p.removesuffix("</p>") for p in article.split("<p>")[1:])])] * 2
