@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.config import FEEDS, KNOCKOUT_CUTOFF, LEADERBOARD_SIZE
-from matchday.operators import approx, audit, boards, flatten, history, matches, quality, ratings, raw, reports, staging, teams
+from matchday.operators import approx, audit, backlog, boards, flatten, history, matches, profile, quality, ratings, raw, reports, squads, staging, teams
 from matchday.operators.unwrap import first_documents
 from matchday.operators.unwrap import response_unwrap as _unwrap
 from matchday.operators.validate import call_stats, check_calls, rejected_calls
@@ -247,6 +247,23 @@ def tracked_team_coverage(spark, tables_dir):
     )
 
 
+def poll_backlog(spark, tables_dir):
+    """Requests that the next poll must repeat or make for the first time."""
+    calls = {feed: read_calls(spark, tables_dir, feed) for feed in FEEDS}
+    calls["players"] = backlog.with_page_total(calls["players"])
+    return backlog.poll_backlog(read_tracked_teams(spark, tables_dir), {feed: check_calls(c, feed) for feed, c in calls.items()})
+
+
+def feed_profile(spark, tables_dir):
+    """Fields of all four feeds by path and type, from every body that is one JSON object."""
+    parts = []
+    for feed in FEEDS:
+        calls = check_calls(read_calls(spark, tables_dir, feed).withColumn("text", F.col("body")), feed)
+        objects = calls.filter("reason IS NULL OR reason NOT IN ('null_body', 'bad_json')").withColumnRenamed("text", "body")
+        parts.append(profile.feed_profile(objects, feed))
+    return _union(parts)
+
+
 # ---- histories and estimates -----------------------------------------------------------
 
 def fixture_state_changes(spark, tables_dir):
@@ -266,6 +283,10 @@ def team_rank_history(spark, tables_dir):
     return history.team_rank_history(checked(spark, tables_dir, "standings"))
 
 
+def squad_history(spark, tables_dir):
+    return squads.squad_history(raw.squad_rows(checked(spark, tables_dir, "squads")))
+
+
 def team_stats_approx(spark, tables_dir):
     return approx.team_stats_approx(clean_squads(spark, tables_dir))
 
