@@ -31,7 +31,7 @@ WORDS_AT_ONCE = 20_000
 #: Positions where fewer pieces end, as in the rest of a very long word, are relaxed one by one instead of at once.
 FEW = 64
 #: Pairs of pieces that a task remembers for long words.
-KEPT_PAIRS = 1 << 20
+KEPT_PAIRS = 1 << 16
 NEVER = np.int64(1 << 40)
 
 
