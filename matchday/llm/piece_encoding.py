@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +29,7 @@ OTHER = 1 << 21
 #: Words whose pieces a task keeps for its next batches.
 KEPT_WORDS = 250_000
 #: Words that are matched at once, which bounds the memory for edges.
-WORDS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 10_000
 #: Positions where fewer pieces end, as in the rest of a very long word, are relaxed one by one instead of at once.
 FEW = 64
 #: Pairs of pieces that a task remembers for long words.
@@ -237,33 +239,56 @@ def _spelled_out(ids: np.ndarray, word: np.ndarray, words: int, model: Pieces) -
 WORD = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 
 
-def encode(docs: DataFrame, model: Pieces, keep_text: bool = False) -> DataFrame:
-    """``doc_id`` and ``pieces``, an array of piece ids, for every row; on request also its text, as ``original``.
+def encoder(model: Pieces, keep: tuple[str, ...] = ()) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What a task runs to encode batches with ``doc_id``, ``text`` and the columns in ``keep``.
 
-    Whole texts are encoded. Null and empty texts have an empty array. Each task remembers the words it has met.
+    It remembers the words it has met, and holds the words of one text at a time and the pieces of one part of a batch.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(model)
         known: dict[str, int] = {}
         for batch in batches:
-            for part in parts_of(batch, size=1 << 20):
+            for part in parts_of(batch):
                 if not known or len(known) > KEPT_WORDS:
-                    known, ids, counts = {"\n": 0}, model.byte_ids[[10]].astype(np.int32), np.ones(1, np.int64)
-                texts = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in part.column("text").to_pylist()]
-                new = list({w for words in texts for w in words}.difference(known))
-                known.update(zip(new, range(len(counts), len(counts) + len(new)), strict=True))
+                    known = defaultdict(count(1).__next__, {"\n": 0})  # a new word gets the next number
+                    ids, counts = model.byte_ids[[10]].astype(np.int32), np.ones(1, np.int64)
+                numbers = [np.fromiter(map(known.__getitem__, WORD.findall(SPACE + t.replace(" ", SPACE)) if t else ()), np.int64) for t in part.column("text").to_pylist()]
+                new = list(islice(reversed(known), len(known) - len(counts)))[::-1]
                 found = [encode_words(new[i:i + WORDS_AT_ONCE], matcher) for i in range(0, len(new), WORDS_AT_ONCE)]
                 ids, counts = np.concatenate([ids, *[x for x, _ in found]]), np.concatenate([counts, *[n for _, n in found]])
-                word = np.fromiter((known[w] for words in texts for w in words), np.int64)
+                word = np.concatenate(numbers)
                 size = counts[word]
                 ends = np.cumsum(size)
                 first = (np.cumsum(counts) - counts)[word]
                 found = ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + size, size)]
-                offsets = np.concatenate([[0], ends])[np.cumsum([0, *map(len, texts)])].astype(np.int32)
+                offsets = np.concatenate([[0], ends])[np.cumsum([0, *map(len, numbers)])].astype(np.int32)
                 pieces = pa.ListArray.from_arrays(pa.array(offsets), pa.array(found))
-                yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "pieces": pieces} | ({"original": part.column("text")} if keep_text else {}))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(part.column, keep), pieces], ["doc_id", *keep, "pieces"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, pieces array<int>" + ", original string" * keep_text)
+    return run
+
+
+def encode(docs: DataFrame, model: Pieces, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the columns in ``keep`` and ``pieces``, an array of piece ids, for every row.
+
+    Whole texts are encoded. Null and empty texts have an empty array.
+    """
+    own = ("doc_id", *keep)
+    return docs.select(*dict.fromkeys([*own, "text"])).mapInArrow(encoder(model, keep), f"{_fields(docs, own)}, pieces array<int>")
+
+
+def decoder(model: Pieces, keep: tuple[str, ...] = ()) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What a task runs to decode batches with ``doc_id``, ``pieces`` and the columns in ``keep``, a part of a batch at a time."""
+    own = ("doc_id", *keep)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelled = np.array(model.spelled, object)
+        for batch in batches:
+            for part in parts_of(batch, "pieces"):
+                texts = [b"".join(spelled[x.values.to_numpy()])[1:].decode("utf-8", "replace") if x.is_valid else "" for x in part.column("pieces")]
+                yield pa.RecordBatch.from_arrays([*map(part.column, own), pa.array(texts, pa.string())], [*own, "text"])
+
+    return run
 
 
 def decode(docs: DataFrame, model: Pieces, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -273,12 +298,8 @@ def decode(docs: DataFrame, model: Pieces, keep: tuple[str, ...] = ()) -> DataFr
     writes for a space, which comes back as a space. Null arrays count as empty.
     """
     own = ("doc_id", *keep)
+    return docs.select(*dict.fromkeys([*own, "pieces"])).mapInArrow(decoder(model, keep), f"{_fields(docs, own)}, text string")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = np.array(model.spelled, object)
-        for batch in batches:
-            texts = [b"".join(spelled[x.values.to_numpy()])[1:].decode("utf-8", "replace") if x.is_valid else "" for x in batch.column("pieces")]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, own), pa.array(texts, pa.string())], [*own, "text"])
 
-    schema = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in own)
-    return docs.select(*dict.fromkeys([*own, "pieces"])).mapInArrow(run, f"{schema}, text string")
+def _fields(docs: DataFrame, columns: tuple[str, ...]) -> str:
+    return ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in columns)

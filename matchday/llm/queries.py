@@ -80,9 +80,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def piece_ids(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """The piece ids of every document, a digest of the text they decode to, and whether it is the document's. The model file is by default the one in the folder TOKENIZER_DIR."""
     pieces = load_pieces(model or default_model())
-    decoded = decode(encode(table(spark, folder, "documents"), pieces, keep_text=True), pieces, keep=("pieces", "original"))
-    same = F.col("text") == F.coalesce("original", F.lit(""))
-    return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.sha2("text", 256).alias("decoded_sha256"), same.alias("decodes_to_text"))
+    docs = table(spark, folder, "documents").withColumn("original_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))  # smaller to carry along than the text
+    decoded = decode(encode(docs, pieces, keep=("original_sha256",)), pieces, keep=("pieces", "original_sha256"))
+    digest = F.sha2("text", 256)
+    return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), digest.alias("decoded_sha256"), (digest == F.col("original_sha256")).alias("decodes_to_text"))
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:

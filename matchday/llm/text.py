@@ -20,8 +20,13 @@ _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
 def pieces(batch: pa.RecordBatch, column: str = "text", size: int = PIECE) -> Iterator[pa.RecordBatch]:
-    """Consecutive parts of a batch with about ``size`` bytes of text each; a longer text is a part of its own."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+    """Consecutive parts of a batch with about ``size`` bytes of text each, or elements if the column holds arrays.
+
+    A longer text or array is a part of its own.
+    """
+    values = batch.column(column)
+    lengths = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
+    sizes = np.cumsum(pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False))
     start = 0
     while start < batch.num_rows:
         before = sizes[start - 1] if start else 0

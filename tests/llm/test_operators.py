@@ -7,12 +7,14 @@ import re
 import textwrap
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from matchday.llm import decontamination, html_extraction, license_scan, near_duplicates, piece_encoding, queries, repeated_text
 from matchday.llm import secret_scan, toxicity, url_filter, vector_search
 from matchday.llm.components import connected_components
+from matchday.llm.text import PIECE
 
 WORDS = [f"w{i}" for i in range(400)]
 BASE = " ".join(WORDS[:60])
@@ -163,6 +165,21 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     assert {r.doc_id: r.text for r in piece_encoding.decode(encoded, model).collect()} == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_a_large_batch_is_encoded_and_decoded_in_parts():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    model = piece_encoding.load_pieces(piece_encoding.default_model())
+    texts = [None, *(f"{i} {' '.join(WORDS)} " * 30 for i in range(2 * PIECE // len(" ".join(WORDS)) // 10))]  # made up for the test
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    encoded = list(piece_encoding.encoder(model, keep=("text",))(iter([batch])))
+    assert max(sum(len(t or "") for t in b.column("text").to_pylist()) for b in encoded) <= PIECE
+    whole = pa.Table.from_batches(encoded).drop_columns("text").combine_chunks().to_batches()
+    assert len(whole) == 1
+    decoded = list(piece_encoding.decoder(model, keep=("pieces",))(iter(whole)))
+    assert max(len(b.column("pieces").flatten()) for b in decoded) <= PIECE < len(whole[0].column("pieces").flatten())
+    assert [t for b in decoded for t in b.column("text").to_pylist()] == [t or "" for t in texts]
+
+
 def test_piece_query_decodes_every_document(spark, tmp_path):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
