@@ -60,7 +60,7 @@ BLOCK = 2_000
 VISITORS = 32
 #: Each cell of a list holds sets of up to so many times the smallest size: a little more than linked sets can differ by.
 SIZE_STEP = 1.34
-#: Documents whose texts are looked up by their ids in every task; if more are needed, all texts are shuffled.
+#: Documents or classes that are looked up in every task; if more are needed, the texts or sketches are shuffled.
 LOOKED_UP = 4_000_000
 
 
@@ -259,6 +259,19 @@ def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     return similar.where("sure").select("a", "b").unionByName(_confirmed(similar.where("not sure"), docs))
 
 
+def _first_of_each_set(every: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sketches of the first document of each class, and links ``a``, ``b`` for ids that stand for several texts.
+
+    Only classes with copies are looked up, so the sketches stay where they are. Where a copy's id is also the first
+    of another class, a link joins both classes.
+    """
+    repeated = bounded_broadcast(classes.where("times > 1").select("whole", "n_shingles", "first"), LOOKED_UP)
+    marked = every.where("n_shingles > 0 and doc_id is not null").join(repeated, ["whole", "n_shingles"], "left")
+    copies = marked.where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    bridges = copies.join(classes.select(F.col("first").alias("a")), "a", "left_semi")
+    return marked.where("first is null or doc_id = first").select(every.columns), bridges
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row with a ``doc_id`` and ``text``.
 
@@ -268,12 +281,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     one node of the graph, so copies cost one row each. Other columns of the input are ignored.
     """
     every = sketches(docs).checkpoint()
-    classes = every.where("n_shingles > 0").groupBy("whole", "n_shingles").agg(F.min("doc_id").alias("first"))
-    nodes = every.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").checkpoint()
+    classes = every.where("n_shingles > 0").groupBy("whole", "n_shingles").agg(F.min("doc_id").alias("first"), F.count("*").alias("times"))
+    nodes, bridges = _first_of_each_set(every, classes)
+    nodes = nodes.checkpoint()
     compared = _pairs_with_leaders(_postings(nodes, _frequencies(nodes))).checkpoint()
-    groups = connected_components(_links(compared.where("value is null and a != b").select("a", "b").distinct(), nodes, docs))
+    links = _links(compared.where("value is null and a != b").select("a", "b").distinct(), nodes, docs)
+    groups = connected_components(links.unionByName(bridges))
     rest = compared.where("value is not null").select("value", F.col("a").alias("id"))
-    further = _links(_pairs_across_groups(rest, nodes, groups), nodes, docs)
+    pairs = _pairs_across_groups(rest, nodes, groups).checkpoint()
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    further = _links(pairs, nodes.join(bounded_broadcast(needed, LOOKED_UP), "doc_id", "left_semi"), docs)
     groups = connected_components(further.unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))
     grouped = classes.join(groups.select(F.col("id").alias("first"), "component"), "first", "left")
     named = grouped.select("whole", "n_shingles", F.coalesce("component", "first").alias("component_id"))

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import textwrap
+import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +82,34 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 3 for i in range(3, 41)}, 50: 50, 60: 50}
 
 
+def test_components_take_few_tasks(spark):
+    """Each task of a shuffle leaves files behind, however few links there are."""
+    links = spark.createDataFrame([(i, i + 1) for i in range(3, 12)], "a long, b long")
+    before = {name: spark.conf.get(name) for name in ("spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    group = f"components-{uuid.uuid4().hex}"
+    spark.sparkContext.setJobGroup(group, "connected components")
+    try:
+        assert {r.component for r in connected_components(links).collect()} == {3}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds}
+    done = [info.numCompletedTasks for s in stages if (info := tracker.getStageInfo(s))]
+    assert 0 < max(done) <= max(5, spark.sparkContext.defaultParallelism)
+
+
+def test_near_duplicates_join_the_texts_of_a_repeated_id(spark):
+    one, other, third = (" ".join(f"{name}{i}" for i in range(20)) for name in "xyz")
+    rows = [(3, other), (5, one), (5, other), (6, one), (7, third), (7, third), (None, third), (None, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(docs).where("doc_id is not null").collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(3, 3), (5, 3), (5, 3), (6, 3), (7, 7), (7, 7)]
+
+
 def test_secrets_keep_every_known_kind_and_add_random_strings(spark):
     key = "kJ8s/Qz0+Lm4Xv7TtR2wYb9NcE1uGh5A"  # made up for the test
     text = f'é𝄞 password = "abcdef1" token=ab secret: {"0a1b" * 8} AKIA{"Z9" * 9} see {key} and antidisestablishmentarianism'
