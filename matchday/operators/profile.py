feed_profile: count all values of a field together

Symptom: feed_profile spends most of its CPU time in Python, walking one value of a body after the other.
Evidence: over 0.04 GB of calls, tasks took 3,498 s per GB of input, 2,344 of them Python CPU; a path text was built and counted anew for every value, though a body repeats the same few fields in hundreds of documents.
Fix: gather the values of a field from all documents of a body and count their types in one go, so a path is built once per body and field.
Effect: at 1 GB of input CPU 1585 -> 1030 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 112 -> 75 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 8003 -> 5113 s, shuffle 2.04 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 2.55 GB, longest task 244 -> 156 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1484 -> 946 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 107 -> 68 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,24 +15,32 @@ TYPES = {str: "string", bool: "boolean", type(None): "null", int: "integer", flo
 COLUMNS = "poll_id bigint, fetched_at timestamp_ntz, path string, type string, occurrences bigint"
 
 
+def members(prefix: str, objects: list[tuple]) -> list[tuple[str, list]]:
+    """The values of all ``objects``, gathered by key, each with its path."""
+    values_of: defaultdict[str, list] = defaultdict(list)
+    for key, value in chain.from_iterable(objects):
+        values_of[key].append(value)
+    return [(prefix + key, values) for key, values in values_of.items()]
+
+
 def fields_of(body: str) -> Counter[tuple[str, str]]:
     """How often each path and type occurs below the object that ``body`` holds.
 
     Objects are read as tuples of pairs, so a key that an object repeats counts each time. Numbers are told apart by how
-    they are written, and are not converted, so they may be of any length.
+    they are written; integers are not converted, so they may be of any length. All values of one path are counted
+    together, as a body repeats the same few fields in hundreds of documents.
     """
     found: Counter[tuple[str, str]] = Counter()
-    top = json.loads(body, object_pairs_hook=tuple, parse_int=lambda _: 0, parse_float=lambda _: 0.0)
-    todo = [("", top)]
+    todo = members("", [json.loads(body, object_pairs_hook=tuple, parse_int=len)])
     while todo:
-        path, value = todo.pop()
-        if isinstance(value, tuple):
-            below = [(f"{path}.{key}" if path or value is not top else key, v) for key, v in value]
-        else:
-            below = [(f"{path}[]", v) for v in value]
-        for at, v in below:
-            found[at, TYPES[type(v)]] += 1
-        todo += [x for x in below if isinstance(x[1], (tuple, list))]
+        path, values = todo.pop()
+        kinds = Counter(map(type, values))
+        for kind, times in kinds.items():
+            found[path, TYPES[kind]] += times
+        if list in kinds:
+            todo.append((f"{path}[]", [x for value in values if type(value) is list for x in value]))
+        if tuple in kinds:
+            todo += members(f"{path}.", [value for value in values if type(value) is tuple])
     return found
 
 

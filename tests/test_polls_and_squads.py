@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from matchday.config import FEED_TABLES
-from matchday.operators.profile import fields_of
+from matchday.operators.profile import fields_of, members
 from matchday.plans import batch
 
 from .cases import at as minute
@@ -97,6 +97,22 @@ def test_fields_of_a_body():
     }
 
 
+def test_values_of_one_path_are_gathered_from_all_objects():
+    assert dict(members("a[].", [(("id", 1), ("x", None), ("id", 2)), (), (("id", "3"),)])) == {"a[].id": [1, 2, "3"], "a[].x": [None]}
+
+
+def test_fields_of_many_documents():
+    # made-up documents: one field with several types, keys that look like paths, numbers too long to convert, nested lists
+    long = "9" * 5000
+    documents = f'{{"id": {long}}}, {{"id": "1", "id": {long}.5}}, {{"id": {{"": {{"x": [[], [1]]}}}}}}, null, [{{"id": 2}}], {{}}'
+    assert fields_of(f'{{"r": [{documents}], "r[].id": 3, "": {{"": 0}}}}') == {
+        ("r", "array"): 1, ("r[]", "object"): 4, ("r[]", "null"): 1, ("r[]", "array"): 1, ("r[][]", "object"): 1, ("r[][].id", "integer"): 1,
+        ("r[].id", "integer"): 2, ("r[].id", "string"): 1, ("r[].id", "decimal"): 1, ("r[].id", "object"): 1,
+        ("r[].id.", "object"): 1, ("r[].id..x", "array"): 1, ("r[].id..x[]", "array"): 2, ("r[].id..x[][]", "integer"): 1,
+        ("", "object"): 1, (".", "integer"): 1,
+    }
+
+
 def test_feed_profile(spark, folder):
     found = {}
     for feed, table in FEED_TABLES.items():
