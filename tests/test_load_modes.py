@@ -3,9 +3,11 @@ import random
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from matchday import schemas
 from matchday.operators import merge
-from matchday.plans import batch, runs
+from matchday.plans import batch, jobs, runs
 
 from .cases import at
 from .conftest import body
@@ -112,3 +114,33 @@ def test_players_append_upsert_and_insert_absent(spark, landing, tmp_path):
     assert upserted == [(10, 1, 2), (10, 2, 1), (11, 1, 3)]
     first = sorted((r.team_id, r.player_id, r.poll_id) for r in batch.players_insert_absent(spark, landing.root).collect())
     assert first == [(10, 1, 1), (10, 2, 1), (11, 1, 3)]
+
+
+def test_a_fixtures_load_reads_every_body_once(spark, tmp_path):
+    """The store and the quarantine get the same as from separate passes, also for odd and repeated calls."""
+    rejected = [
+        (5, 1, 2030, at(5), None), (6, 1, 2030, at(6), "{"), (7, 1, 2030, at(7), body(fixture(1, "FT"), fixture("1", "FT"))),
+        (8, 1, 2030, at(8), "{}"), (8, 1, 2030, at(8), "{}"), (9, None, None, at(9), body(None)),
+    ]
+    valid = [
+        (1, 1, 2030, at(1), body(fixture(1, "NS"), fixture(2, "NS"), fixture(2, "1H"))), (2, 1, 2030, at(2), body(fixture(1, "1H"))),
+        (2, 1, 2030, at(2), body(fixture(1, "1H"))), (3, 1, 2030, at(3), body()), (4, 1, 2030, at(4), '{"response": null}'),
+    ]
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    calls = spark.createDataFrame(rejected + valid, schemas.LANDING["fixtures"]).withColumn("body", counted("body"))
+    out = str(tmp_path)
+    store = jobs.load_feed(spark, calls, "fixtures", jobs.raw_store(out, "fixtures"), jobs.quarantine_table(out, "fixtures"))
+    assert reads.value == len(rejected + valid)
+    assert sorted((r.fixture_id, r.poll_id, r.seq, r.fetched_at, json.loads(r.data)) for r in store.collect()) == [
+        (1, 2, 0, at(2), fixture(1, "1H")), (2, 1, 2, at(1), fixture(2, "1H")),
+    ]
+    assert sorted(map(tuple, jobs.quarantine_table(out, "fixtures").read(spark).collect())) == [
+        ("fixtures", 5, at(5), "null_body"), ("fixtures", 6, at(6), "bad_json"), ("fixtures", 7, at(7), "missing_id"),
+        ("fixtures", 8, at(8), "no_response"), ("fixtures", 9, at(9), "missing_id"),
+    ]
