@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchday import schemas
 from matchday.plans import batch
@@ -138,3 +139,29 @@ def test_live_refresh_rewrites_reports(spark, landing, tmp_path):
     assert rows(results) == rows(batch.match_results(spark, landing.root))
     standings = VersionedTable(f"{out}/group_standings", S.STANDINGS_SCHEMA).read(spark)
     assert rows(standings) == rows(batch.group_standings(spark, landing.root))
+
+
+def test_live_scoreboard_reads_every_body_once(spark, tmp_path, monkeypatch):
+    """Three batches of made-up polls, the last one first: the board shows who plays now, and a late call changes nothing."""
+    polls = [
+        [(7, 1, 2030, at(7), body(fixture(1, "2H", 2), fixture(2, "FT", 1))), (8, 1, 2030, at(8), "{broken")],
+        [(5, 1, 2030, at(5), body(fixture(2, "2H", 1), fixture(3, "HT"))), (5, 1, 2030, at(5), body(fixture(2, "2H", 1), fixture(3, "HT")))],
+        [(6, 1, 2030, at(6), None), (4, 1, 2030, at(4), body(fixture(1, "1H"), fixture(3, "NS"), fixture(4, "live")))],
+    ]
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    calls = S.read_calls_stream
+    monkeypatch.setattr(S, "read_calls_stream", lambda *a: calls(*a).withColumn("body", counted("body")))
+    source, out = str(tmp_path / "calls"), str(tmp_path / "out")
+    for rows_ in polls:
+        spark.createDataFrame(rows_, schemas.LANDING["fixtures"]).coalesce(1).write.mode("append").parquet(source)
+        S.run_to_end(S.live_scoreboard_stream(spark, source, out, ONCE))
+    board = VersionedTable(f"{out}/live_scoreboard", S.SCOREBOARD_SCHEMA).read(spark)
+    assert rows(board.select("fixture_id", "home_goals", "status", "fetched_at")) == [("1", "2", "2H", at(7)), ("3", None, "HT", at(5))]
+    assert rows(quarantine_table(out, "fixtures").read(spark).select("poll_id", "reason")) == [(6, "null_body"), (8, "bad_json")]
+    assert reads.value == sum(map(len, polls))
